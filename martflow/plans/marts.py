@@ -268,7 +268,7 @@ WITH rate AS (
     SELECT Currency, RateDate, max(Rate) AS Rate
     FROM currency_rate GROUP BY Currency, RateDate
 ), conv AS (
-    SELECT o.*, r.RateDate, r.Rate, o.Amount * r.Rate AS AmountRub
+    SELECT o.*, r.RateDate, r.Rate, CAST(o.Amount AS DECIMAL(25,2)) * r.Rate AS AmountRub
     FROM ledger_operation o
     ASOF JOIN rate r ON o.Currency = r.Currency AND o.DateOp >= r.RateDate
     WHERE o.DateOp BETWEEN DATE '2020-11-01' AND DATE '2020-11-04'

@@ -122,7 +122,7 @@ FROM rate a
 
 ASOF_RATE_CONVERSION_DUCKDB = _RATE_BY_DATE_DUCKDB + """
 SELECT o.AccountDB, o.AccountCR, o.DateOp, o.Amount, o.Currency, o.Comment, o.LoadTs,
-       r.RateDate, r.Rate, o.Amount * r.Rate
+       r.RateDate, r.Rate, CAST(o.Amount AS DECIMAL(25,2)) * r.Rate
 FROM ledger_operation o
 ASOF JOIN rate r ON o.Currency = r.Currency AND o.DateOp >= r.RateDate
 WHERE o.DateOp BETWEEN DATE '2020-11-01' AND DATE '2020-11-04'
@@ -138,7 +138,7 @@ WHERE o.DateOp BETWEEN DATE '2020-11-01' AND DATE '2020-11-04'
 
 CURRENCY_EXPOSURE_DAILY_DUCKDB = _RATE_BY_DATE_DUCKDB + """
 , conv AS (
-    SELECT o.Currency, o.DateOp, o.Amount, r.Rate, o.Amount * r.Rate AS AmountRub
+    SELECT o.Currency, o.DateOp, o.Amount, r.Rate, CAST(o.Amount AS DECIMAL(25,2)) * r.Rate AS AmountRub
     FROM ledger_operation o
     ASOF JOIN rate r ON o.Currency = r.Currency AND o.DateOp >= r.RateDate
     WHERE o.DateOp BETWEEN DATE '2020-11-01' AND DATE '2020-11-04'
