@@ -71,3 +71,16 @@ def output_folder(spark: SparkSession, name: str) -> str:
     run, so that reruns replace rather than accumulate.
     """
     return f"{checkpoint_root(spark)}/martflow/output/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop) file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def ddl_names(ddl: str) -> list[str]:
+    """Column names of a flat DDL schema string such as ``"a bigint, b date"``."""
+    return [part.strip().split()[0] for part in ddl.split(",") if part.strip() and not part.strip()[0].isdigit()]

@@ -51,24 +51,35 @@ TRIP_TYPES = {
 }
 
 
+def number_lines(files: DataFrame) -> DataFrame:
+    """source_file, line_no, line from whole files given as (path, value).
+
+    The file name is the last path segment, or the value of a
+    ``source_file=<name>`` folder holding the file.
+    """
+    path = F.col("path")
+    folder_name = F.regexp_extract(path, r"source_file=([^/]+)/[^/]+$", 1)
+    name = F.when(folder_name != F.lit(""), folder_name).otherwise(
+        F.regexp_extract(path, r"([^/]+)$", 1)
+    )
+    text = F.regexp_replace(F.col("value"), "\n$", "")
+    lines = files.select(name.alias("source_file"), F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
+    return lines.select(
+        "source_file",
+        (F.col("pos") + 1).cast("long").alias("line_no"),
+        F.regexp_replace("line", "\r$", "").alias("line"),
+    )
+
+
 def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """source_file, line_no, line for every line of the files in ``folder``.
+    """source_file, line_no, line for every line of the files under ``folder``.
 
     Each file is read whole by one task (``wholetext``) so its lines can be
     numbered; delivered files are modest in size, and files are spread over
     tasks.
     """
-    files = spark.read.text(folder, wholetext=True).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("source_file"),
-        F.col("value"),
-    )
-    lines = files.select(
-        "source_file",
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("pos", "line"),
-    )
-    return lines.select(
-        "source_file", (F.col("pos") + 1).cast("long").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line")
-    )
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return number_lines(files.select(F.input_file_name().alias("path"), "value"))
 
 
 def _unquote(field: Column) -> Column:

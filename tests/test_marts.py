@@ -46,3 +46,30 @@ def test_publish_layouts(spark, root, scratch):
     # A rerun overwrites: same counts.
     again = marts.marts_publish(spark, root, "per_date", f"{scratch}/per_date").collect()
     assert_same_bag([tuple(r) for r in again], [tuple(r) for r in marts.marts_publish(spark, root, "per_date", f"{scratch}/per_date").collect()])
+
+
+def test_upsert_with_default_dates_equals_full_mart(spark, root, scratch):
+    from martflow.plans import restate
+
+    upserted = restate.mart_partition_upsert(spark, root, out=f"{scratch}/m")
+    assert_matches_duckdb(upserted, root, marts.CORPORATE_PAYMENTS_DUCKDB, "upsert")
+
+
+def test_upsert_leaves_other_dates_unchanged(spark, root, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from martflow.plans import restate
+    from martflow.plans.bank import bank_tables
+    from martflow.plans.ledger_quality import PREVIOUS_BUILD
+
+    chosen = [dt.date(2020, 11, 2)]
+    upserted = restate.mart_partition_upsert(spark, root, dates=chosen, out=f"{scratch}/m")
+    t = bank_tables(spark, root)
+    as_built = restate.payments_mart(t.operations.where(F.col("LoadTs") <= F.lit(PREVIOUS_BUILD)), t)
+    full = restate.payments_mart(t.operations, t)
+    expected = as_built.where(~F.col("CutoffDt").isin(chosen)).unionByName(
+        full.where(F.col("CutoffDt").isin(chosen))
+    )
+    assert_same_bag([tuple(r) for r in upserted.collect()], [tuple(r) for r in expected.collect()])
