@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from martflow.functions.calendar import iso_day_of_week, utc_date, utc_hour
 from martflow.functions.checks import first_failed_check
 from martflow.functions.masks import matches_any_mask
-from martflow.functions.trips import duration_minutes
+from martflow.functions.trips import duration_minutes, trips_in_span
 from martflow.operators.masks import FOOD_LIST, VEHICLE_LIST, configured_masks, params_masks
 from martflow.plans.trip_quality import with_zone_flags
 from martflow.session import output_folder
@@ -166,3 +166,79 @@ def payment_purpose_classifier(
     finally:
         data.unpersist()
     return spark.createDataFrame(rows, "Split string, Rows bigint, Accuracy double")
+
+
+def trip_duration_regression(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Predict trip minutes from zones, distance and pickup time; train January to June, test July.
+
+    Uses trips passing every quality check.  Reports Split, Rows, BaselineRmse
+    (predicting the mean training duration) and Rmse.
+    """
+    trips = tables.read_table(spark, root, tables.TRIP)
+    checked = with_zone_flags(spark, root, trips).withColumn("_reason", first_failed_check())
+    pickup = F.col("tpep_pickup_datetime")
+    data = (
+        checked.where(F.col("_reason").isNull())
+        .select(
+            duration_minutes(pickup, F.col("tpep_dropoff_datetime")).alias("label"),
+            F.col("trip_distance").alias("distance"),
+            utc_hour(pickup).cast("double").alias("hour"),
+            iso_day_of_week(utc_date(pickup)).cast("double").alias("weekday"),
+            F.col("PULocationID").cast("double").alias("pickup_zone"),
+            F.col("DOLocationID").cast("double").alias("dropoff_zone"),
+            (F.trunc(utc_date(pickup), "month") == F.lit(TEST_MONTH)).alias("is_test"),
+        )
+        .persist()
+    )
+    try:
+        train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
+        features = ["distance", "hour", "weekday", "pickup_zone", "dropoff_zone"]
+        model = Pipeline(
+            stages=[
+                VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
+                GBTRegressor(maxIter=30, maxDepth=6, maxBins=64, seed=11),
+            ]
+        ).fit(train)
+        model.write().overwrite().save(model_path or output_folder(spark, "duration_model"))
+        mean_label = train.agg(F.avg("label")).first()[0]
+        rows = []
+        for split, part in (("train", train), ("test", test)):
+            stats = model.transform(part).agg(
+                F.count(F.lit(1)).alias("n"),
+                _rmse("label", F.lit(mean_label)).alias("base"),
+                _rmse("label", F.col("prediction")).alias("rmse"),
+            ).first()
+            rows.append((split, stats["n"], stats["base"], stats["rmse"]))
+    finally:
+        data.unpersist()
+    return spark.createDataFrame(rows, "Split string, Rows bigint, BaselineRmse double, Rmse double")
+
+
+def demand_forecast_zone_hour(spark: SparkSession, root: str, history_weeks: int = 4) -> DataFrame:
+    """Forecast pickups per zone and hour for the week after the last pickup date.
+
+    The forecast for a zone at a weekday and hour is its mean count at that
+    weekday and hour over the last ``history_weeks`` weeks of the span (weeks
+    without pickups count as zero).  Columns: PULocationID, HourStart,
+    ForecastPickups.
+    """
+    trips = trips_in_span(tables.read_table(spark, root, tables.TRIP))
+    pickup = F.col("tpep_pickup_datetime")
+    dated = trips.select("PULocationID", utc_date(pickup).alias("day"), utc_hour(pickup).alias("hour"))
+    last_day = dated.select(F.max("day")).scalar()
+    first_day = F.date_sub(last_day, 7 * history_weeks - 1)
+    profile = (
+        dated.where(F.col("day").between(first_day, last_day))
+        .groupBy("PULocationID", iso_day_of_week(F.col("day")).alias("weekday"), "hour")
+        .agg((F.count(F.lit(1)) / F.lit(float(history_weeks))).alias("ForecastPickups"))
+    )
+    week_start = F.unix_date(F.date_add(last_day, 1)).cast("long") * 86400
+    hour_start = F.timestamp_seconds(week_start + F.col("id") * 3600).alias("HourStart")
+    week = spark.range(7 * 24).select(hour_start).select(
+        "HourStart",
+        iso_day_of_week(utc_date(F.col("HourStart"))).alias("weekday"),
+        utc_hour(F.col("HourStart")).alias("hour"),
+    )
+    return profile.join(F.broadcast(week), ["weekday", "hour"]).select(
+        "PULocationID", "HourStart", "ForecastPickups"
+    )

@@ -18,3 +18,30 @@ def test_purpose_classifier_accuracy(spark, root01, scratch):
     assert rows["test"]["Accuracy"] >= 0.9
     predictions = spark.read.parquet(f"{scratch}/predictions")
     assert set(predictions.columns) == {"DateOp", "Comment", "PredictedPurpose"}
+
+
+def test_duration_model_beats_the_mean(spark, root01, scratch):
+    rows = {r["Split"]: r for r in models.trip_duration_regression(spark, root01, f"{scratch}/m").collect()}
+    assert rows["test"]["Rmse"] < rows["test"]["BaselineRmse"]
+
+
+def test_demand_forecast_against_brute_force(spark, root):
+    from collections import Counter
+
+    from compare import duckdb_rows
+
+    got = {(r[0], r[1]): r[2] for r in models.demand_forecast_zone_hour(spark, root).collect()}
+    rows = duckdb_rows(root, """
+        SELECT PULocationID, CAST(tpep_pickup_datetime AS DATE) AS d, hour(tpep_pickup_datetime) AS h
+        FROM taxi_trip WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2021-01-01' AND DATE '2021-07-31'""")
+    import datetime as dt
+    last = max(d for _, d, _ in rows)
+    first = last - dt.timedelta(days=27)
+    counts = Counter((z, d.isoweekday(), h) for z, d, h in rows if first <= d <= last)
+    expected = {}
+    for i in range(7 * 24):
+        start = dt.datetime.combine(last + dt.timedelta(days=1), dt.time()) + dt.timedelta(hours=i)
+        for (z, wd, h), c in counts.items():
+            if wd == start.isoweekday() and h == start.hour:
+                expected[(z, start)] = c / 4.0
+    assert got == expected
