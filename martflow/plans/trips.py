@@ -24,9 +24,6 @@ from martflow.sources import tables
 LOWER_Q = 0.1
 UPPER_Q = 0.9
 TOP_K = 10
-# Sketch accuracy for a single table-wide group: a bracket then holds about
-# 1/20,000 of the trips.
-GLOBAL_ACCURACY = 200_000
 # Rank error of the approximate bounds: 1% (accuracy 100).
 APPROX_ACCURACY = 100
 
@@ -55,7 +52,7 @@ def price_per_km_all(spark: SparkSession, root: str) -> DataFrame:
 
 def global_bounds(priced: DataFrame, lower: float = LOWER_Q, upper: float = UPPER_Q) -> DataFrame:
     """One row: N, Lo, Hi over all priced trips (exact)."""
-    return exact_quantiles(priced, [], "PricePerKm", [lower, upper], ["Lo", "Hi"], GLOBAL_ACCURACY)
+    return exact_quantiles(priced, [], "PricePerKm", [lower, upper], ["Lo", "Hi"])
 
 
 def group_bounds(
