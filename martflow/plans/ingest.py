@@ -19,19 +19,21 @@ from martflow.functions.trips import SPAN_END, SPAN_START, TRIP_COLUMNS
 from martflow.session import output_folder
 from martflow.sources import delivered, sinks, tables
 
-# Source table, stored name, partition column.
+# Source table, stored name, partition column, and clustering columns that
+# spread one busy date over several tasks (a range partitioner cannot split a
+# single key value).
 BANK_TABLES = [
-    (tables.CLIENT, "Client", "RegisterDate"),
-    (tables.ACCOUNT, "Account", "DateOpen"),
-    (tables.OPERATION, "Operation", "DateOp"),
-    (tables.RATE, "Rate", "RateDate"),
+    (tables.CLIENT, "Client", "RegisterDate", ["ClientId"]),
+    (tables.ACCOUNT, "Account", "DateOpen", ["AccountId"]),
+    (tables.OPERATION, "Operation", "DateOp", ["AccountCR", "AccountDB"]),
+    (tables.RATE, "Rate", "RateDate", ["Currency"]),
 ]
 
 TRIP_MONTHS = (SPAN_START, dt.date(2021, 7, 1))
 
 
 def write_by_date(df: DataFrame, path: str, date_col: str, order: list[str] | None = None) -> None:
-    """Overwrite ``path`` partitioned by ``date_col``, range-clustered on it first."""
+    """Overwrite ``path`` partitioned by ``date_col``, range-clustered on it (then ``order``) first."""
     clustered = df.repartitionByRange(F.col(date_col), *[F.col(c) for c in order or []])
     clustered.sortWithinPartitions(date_col, *(order or [])).write.mode("overwrite").partitionBy(
         date_col
@@ -50,10 +52,10 @@ def bank_ingest(spark: SparkSession, root: str, out_root: str | None = None) ->
     """
     out = (out_root or output_folder(spark, "bank")).rstrip("/")
     reports = []
-    for source, name, date_col in BANK_TABLES:
+    for source, name, date_col, cluster in BANK_TABLES:
         df = tables.read_table(spark, root, source)
         path = f"{out}/{name}"
-        write_by_date(df, path, date_col)
+        write_by_date(df, path, date_col, cluster)
         stored = read_stored(spark, path, df)
         reports.append(
             stored.groupBy(F.col(date_col).alias("PartitionDate"))
