@@ -15,17 +15,23 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.operators.joins import DEFAULT_BROADCAST_ROWS
 from martflow.session import checkpoint_root
 
-CHECKPOINT_EVERY = 5
+CHECKPOINT_EVERY = 2
 
 
 class _Iterations:
-    """Keeps the current vertex table persisted and periodically checkpointed."""
+    """Keeps the current vertex table persisted and periodically checkpointed.
+
+    The previous table stays cached until the convergence test has compared
+    the two, so no iteration is recomputed.
+    """
 
     def __init__(self, df: DataFrame):
         checkpoint_root(df.sparkSession)
         self.count = 0
+        self.previous: DataFrame | None = None
         self.current = df.persist(StorageLevel.MEMORY_AND_DISK)
 
     def advance(self, df: DataFrame) -> DataFrame:
@@ -34,10 +40,15 @@ class _Iterations:
             nxt = df.checkpoint(eager=True)
         else:
             nxt = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self.current.unpersist()
-        self.current = nxt
+        self.release_previous()
+        self.previous, self.current = self.current, nxt
         return nxt
 
+    def release_previous(self) -> None:
+        if self.previous is not None:
+            self.previous.unpersist()
+            self.previous = None
+
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
@@ -71,7 +82,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
         changed = labels.join(previous.withColumnRenamed("component", "old"), "id").where(
             F.col("component") != F.col("old")
         )
-        if changed.isEmpty():
+        converged = changed.isEmpty()
+        state.release_previous()
+        if converged:
             break
     links.unpersist()
     return labels
@@ -113,26 +126,34 @@ def flow_rank(
     state = _Iterations(vertex_flags.select("id", "has_out", F.lit(1.0 / n).alias("rank")))
     ranks = state.current
     base = (1.0 - damping) / n
+    # The vertex count is known exactly: when it is bounded the rank vector is
+    # broadcast into the edge join, and each iteration shuffles only the
+    # per-destination partial sums.
+    small = n <= DEFAULT_BROADCAST_ROWS
     for _ in range(max_iterations):
         dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0)))
         spread = dangling.scalar() / F.lit(float(n))
+        current = ranks.select(F.col("id").alias("src"), "rank")
         received = (
-            transitions.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+            transitions.join(F.broadcast(current) if small else current, "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        updated = vertex_flags.join(received, "id", "left").select(
+        updated = ranks.select("id", "has_out").join(
+            F.broadcast(received) if small else received, "id", "left"
+        ).select(
             "id",
             "has_out",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + spread)).alias("rank"),
         )
-        previous = ranks
+        previous = ranks.select("id", F.col("rank").alias("old"))
         ranks = state.advance(updated)
         delta = (
-            ranks.join(previous.select("id", F.col("rank").alias("old")), "id")
+            ranks.join(F.broadcast(previous) if small else previous, "id")
             .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
             .first()[0]
         )
+        state.release_previous()
         if delta is not None and delta < tolerance:
             break
     transitions.unpersist()

@@ -71,7 +71,7 @@ def fare_regression(spark: SparkSession, root: str, model_path: str | None = Non
         pipeline = Pipeline(
             stages=[
                 VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
-                GBTRegressor(maxIter=30, maxDepth=6, maxBins=64, seed=7),
+                GBTRegressor(maxIter=20, maxDepth=6, maxBins=64, seed=7),
             ]
         )
         model = pipeline.fit(train)
@@ -122,11 +122,11 @@ def purpose_pipeline() -> Pipeline:
             ),
             NGram(n=3, inputCol="chars", outputCol="tri"),
             NGram(n=4, inputCol="chars", outputCol="quad"),
-            HashingTF(inputCol="tri", outputCol="tri_tf", numFeatures=1 << 16),
-            HashingTF(inputCol="quad", outputCol="quad_tf", numFeatures=1 << 16),
+            HashingTF(inputCol="tri", outputCol="tri_tf", numFeatures=1 << 15),
+            HashingTF(inputCol="quad", outputCol="quad_tf", numFeatures=1 << 15),
             VectorAssembler(inputCols=["tri_tf", "quad_tf"], outputCol="tf"),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(maxIter=30, regParam=1e-4, family="multinomial"),
+            LogisticRegression(maxIter=20, regParam=1e-4, family="multinomial"),
         ]
     )
 
@@ -196,7 +196,7 @@ def trip_duration_regression(spark: SparkSession, root: str, model_path: str | N
         model = Pipeline(
             stages=[
                 VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
-                GBTRegressor(maxIter=30, maxDepth=6, maxBins=64, seed=11),
+                GBTRegressor(maxIter=20, maxDepth=6, maxBins=64, seed=11),
             ]
         ).fit(train)
         model.write().overwrite().save(model_path or output_folder(spark, "duration_model"))
