@@ -22,7 +22,7 @@ from martflow.functions.masks import (
     matches_any_mask,
     trimmed,
 )
-from martflow.operators.joins import bounded_broadcast
+from martflow.operators.joins import bounded_broadcast, spread_for_cpu
 
 LIST_NAMES = ("list1", "list2")
 VEHICLE_LIST = "list1"
@@ -85,7 +85,7 @@ def with_mask_flag(
     """
     literal = configured_masks(masks, list_name)
     if literal is not None:
-        return df.withColumn(flag, matches_any_mask(F.col(text_col), literal))
+        return spread_for_cpu(df).withColumn(flag, matches_any_mask(F.col(text_col), literal))
     patterns = bounded_broadcast(
         masks.where(F.col("ParamName") == list_name)
         .select(F.regexp_replace("Mask", r"\\", r"\\\\").alias("_pattern"))

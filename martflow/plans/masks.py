@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.masks import contains_any_keyword, mask_hits
 from martflow.operators import masks as mask_ops
-from martflow.operators.joins import bounded_broadcast
+from martflow.operators.joins import bounded_broadcast, spread_for_cpu
 from martflow.sources import tables
 
 INCLUDE = "include"
@@ -83,7 +83,7 @@ def keyword_regex_filter(
     literal = mask_ops.configured_masks(keywords, list_name)
     if literal is not None:
         hit = contains_any_keyword(F.col("Comment"), literal)
-        return ops.where(hit if mode == INCLUDE else ~hit)
+        return spread_for_cpu(ops).where(hit if mode == INCLUDE else ~hit)
     words = bounded_broadcast(
         keywords.where(F.col("ParamName") == list_name).select(F.col("Mask").alias("_kw")).distinct()
     )
@@ -97,6 +97,7 @@ def mask_hits_list2(spark: SparkSession, root: str, list_name: str = mask_ops.FO
     """Postings matching at least one mask of the list, with MaskCount (distinct masks matched)."""
     ops = tables.read_table(spark, root, tables.OPERATION)
     masks = _literal_masks(_params(spark, root), list_name)
+    ops = spread_for_cpu(ops)
     count = F.lit(0)
     for hit in mask_hits(F.col("Comment"), masks):
         count = count + F.coalesce(hit.cast("int"), F.lit(0))
@@ -113,28 +114,33 @@ def mask_misses_list1(spark: SparkSession, root: str, list_name: str = mask_ops.
 def mask_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per configured mask: postings it matches, and those matching no other mask of its list.
 
-    One pass over the postings computes every count: each mask is a literal
-    predicate, and per list the number of matching masks decides OnlyMask.
+    One pass over the postings computes every count.  A projection evaluates
+    each mask once per row (and the per-list number of matches); the
+    aggregation then only counts flags.
     """
     ops = tables.read_table(spark, root, tables.OPERATION)
     params = _params(spark, root)
-    aggregates, labels = [], []
+    flags, totals, labels = [], [], []
     for list_name in mask_ops.LIST_NAMES:
         masks = _literal_masks(params, list_name)
-        hits = [F.coalesce(h, F.lit(False)) for h in mask_hits(F.col("Comment"), masks)]
+        names = [f"h_{list_name}_{i}" for i in range(len(masks))]
+        hits = mask_hits(F.col("Comment"), masks)
+        flags += [F.coalesce(h, F.lit(False)).alias(n) for n, h in zip(names, hits)]
         matched = F.lit(0)
-        for h in hits:
-            matched = matched + h.cast("int")
-        for i, (mask, h) in enumerate(zip(masks, hits)):
-            name = f"{list_name}_{i}"
-            aggregates.append(F.count_if(h).alias(f"p_{name}"))
-            aggregates.append(F.count_if(h & (matched == 1)).alias(f"o_{name}"))
-            labels.append((list_name, mask, name))
+        for n in names:
+            matched = matched + F.col(n).cast("int")
+        totals.append(matched.alias(f"n_{list_name}"))
+        labels += [(list_name, mask, n) for mask, n in zip(masks, names)]
     if not labels:
         return ops.sparkSession.createDataFrame(
             [], "ListName string, Mask string, Postings bigint, OnlyMask bigint"
         )
-    counts = ops.agg(*aggregates)
+    flagged = spread_for_cpu(ops.select("Comment")).select(*flags).select("*", *totals)
+    aggregates = []
+    for list_name, _, name in labels:
+        aggregates.append(F.count_if(F.col(name)).alias(f"p_{name}"))
+        aggregates.append(F.count_if(F.col(name) & (F.col(f"n_{list_name}") == 1)).alias(f"o_{name}"))
+    counts = flagged.agg(*aggregates)
     rows = F.array(
         *[
             F.struct(
