@@ -8,6 +8,7 @@ plans a shuffle join and, with adaptive execution, splits skewed partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,17 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The side is cached while it is counted, so the broadcast reuses the rows
+    the count computed instead of deriving them again.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.limit(max_rows + 1).count()
+    if rows <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:

@@ -69,8 +69,10 @@ def heavy_destinations_approx(spark: SparkSession, root: str, share: float = HEA
 def distinct_counterparties_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per account on either side of a posting: estimated number of distinct counterparties.
 
-    Counts of up to a few dozen are exact (the sketch keeps exact registers
-    while sparse); larger ones carry about 2% relative error.
+    The sketch aggregates partially per task, so a hub account with millions
+    of payers never gathers its counterparties in one place.  Relative
+    standard deviation is 2%; small sets are estimated by linear counting over
+    the sketch registers, which is close to exact for them.
     """
     ops = tables.read_table(spark, root, tables.OPERATION)
     sides = ops.select(
