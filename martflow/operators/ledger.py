@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.money import MONEY, money_sum
-from martflow.operators.masks import FOOD_LIST, VEHICLE_LIST, with_mask_flag
+from martflow.operators.masks import FOOD_LIST, VEHICLE_LIST, with_mask_flags
 from martflow.operators.rates import convert_postings
 
 # Client type codes of individuals and legal entities: the long forms of the
@@ -185,8 +185,9 @@ def account_day_fact(
     Mask flags are computed once per posting, before the split into legs.
     """
     converted = convert_postings(ops, rates, start, end)
-    flagged = with_mask_flag(converted, "Comment", masks, VEHICLE_LIST, "VehicleHit")
-    flagged = with_mask_flag(flagged, "Comment", masks, FOOD_LIST, "FoodHit")
+    flagged = with_mask_flags(
+        converted, "Comment", masks, {VEHICLE_LIST: "VehicleHit", FOOD_LIST: "FoodHit"}
+    )
     legs = split_legs(
         flagged,
         accounts,

@@ -61,31 +61,44 @@ def file_masks(lines: DataFrame) -> DataFrame:
     ).select("ListName", "LineNo", (F.col("pos") + 1).cast("int").alias("ItemNo"), "Mask")
 
 
+def configured_mask_lists(masks: DataFrame, name_col: str = "ParamName") -> dict[str, list[str] | None]:
+    """Every list's distinct masks, sorted; a list too long for literal
+    predicates maps to None.
+
+    One bounded read serves all lists; only when it reaches its bound is each
+    list read on its own, again bounded.
+    """
+    distinct = masks.select(F.col(name_col).alias("_list"), "Mask").distinct()
+    bound = (MAX_LITERAL_MASKS + 1) * len(LIST_NAMES)
+    rows = distinct.limit(bound).collect()
+    if len(rows) >= bound:
+        names = [r["_list"] for r in distinct.select("_list").distinct().collect()]
+        return {
+            name: _bounded_list(distinct.where(F.col("_list") == name)) for name in names
+        }
+    grouped: dict[str, list[str]] = {}
+    for r in rows:
+        grouped.setdefault(r["_list"], []).append(r["Mask"])
+    return {
+        name: sorted(items) if len(items) <= MAX_LITERAL_MASKS else None
+        for name, items in grouped.items()
+    }
+
+
+def _bounded_list(distinct: DataFrame) -> list[str] | None:
+    rows = distinct.limit(MAX_LITERAL_MASKS + 1).collect()
+    return None if len(rows) > MAX_LITERAL_MASKS else sorted(r["Mask"] for r in rows)
+
+
 def configured_masks(masks: DataFrame, list_name: str, name_col: str = "ParamName") -> list[str] | None:
     """The distinct masks of one list, sorted, or None when the list is too long
     for literal predicates."""
-    rows = (
-        masks.where(F.col(name_col) == list_name)
-        .select("Mask")
-        .distinct()
-        .limit(MAX_LITERAL_MASKS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_LITERAL_MASKS:
-        return None
-    return sorted(r["Mask"] for r in rows)
+    return configured_mask_lists(masks.where(F.col(name_col) == list_name), name_col).get(list_name, [])
 
 
-def with_mask_flag(
-    df: DataFrame, text_col: str, masks: DataFrame, list_name: str, flag: str
-) -> DataFrame:
-    """Add boolean ``flag``: ``text_col`` matches at least one mask of the list.
-
-    NULL text matches nothing, so its flag is False.
-    """
-    literal = configured_masks(masks, list_name)
+def _literal_or_join(df: DataFrame, text_col: str, masks: DataFrame, list_name: str, flag: str, literal) -> DataFrame:
     if literal is not None:
-        return spread_for_cpu(df).withColumn(flag, matches_any_mask(F.col(text_col), literal))
+        return df.withColumn(flag, matches_any_mask(F.col(text_col), literal))
     patterns = bounded_broadcast(
         masks.where(F.col("ParamName") == list_name)
         .select(F.regexp_replace("Mask", r"\\", r"\\\\").alias("_pattern"))
@@ -95,3 +108,21 @@ def with_mask_flag(
     hits = df.join(patterns, condition, "left_semi").withColumn(flag, F.lit(True))
     misses = df.join(patterns, condition, "left_anti").withColumn(flag, F.lit(False))
     return hits.unionByName(misses)
+
+
+def with_mask_flags(df: DataFrame, text_col: str, masks: DataFrame, flags: dict[str, str]) -> DataFrame:
+    """Add one boolean column per list (``flags`` maps list name to column name)."""
+    lists = configured_mask_lists(masks.where(F.col("ParamName").isin(*flags)))
+    for list_name, flag in flags.items():
+        df = _literal_or_join(df, text_col, masks, list_name, flag, lists.get(list_name, []))
+    return df
+
+
+def with_mask_flag(
+    df: DataFrame, text_col: str, masks: DataFrame, list_name: str, flag: str
+) -> DataFrame:
+    """Add boolean ``flag``: ``text_col`` matches at least one mask of the list.
+
+    NULL text matches nothing, so its flag is False.
+    """
+    return with_mask_flags(spread_for_cpu(df), text_col, masks, {list_name: flag})
