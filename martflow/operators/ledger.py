@@ -169,7 +169,10 @@ def fact_measures(individual_codes: Sequence[str] = INDIVIDUAL_CODES) -> list[tu
     ]
 
 
-def account_day_fact(
+FACT_KEYS = ["AccountId", "CutoffDt", "ClientId", "AccountNum", "Type", *OWNER_ATTRIBUTES]
+
+
+def account_day_sums(
     ops: DataFrame,
     rates: DataFrame,
     accounts: DataFrame,
@@ -179,10 +182,11 @@ def account_day_fact(
     end: str | dt.date = DEFAULT_WINDOW[1],
     individual_codes: Sequence[str] = INDIVIDUAL_CODES,
 ) -> DataFrame:
-    """All mart measures and attributes per active account and day.
+    """Exact (unrounded) measure sums per account and day, with the account's attributes.
 
-    ``masks`` is a (ParamName, Mask) table as loaded from the parameter table.
-    Mask flags are computed once per posting, before the split into legs.
+    Sums are additive: sums over disjoint sets of postings add up to the sums
+    over their union, which the incremental mart relies on.  Columns:
+    ``FACT_KEYS`` and one exact sum per measure (NULL when no leg qualifies).
     """
     converted = convert_postings(ops, rates, start, end)
     flagged = with_mask_flags(
@@ -195,11 +199,24 @@ def account_day_fact(
         carry=["VehicleHit", "FoodHit"],
         owner_attributes=OWNER_ATTRIBUTES,
     )
-    sums = [money_sum(F.col("AmountRub"), cond).alias(name) for name, cond in fact_measures(individual_codes)]
+    sums = [F.sum(F.when(cond, F.col("AmountRub"))).alias(name) for name, cond in fact_measures(individual_codes)]
     # The owner attributes depend on AccountId alone; grouping on them keeps
     # the aggregation a hash aggregation (string buffers would force a sort).
-    keys = ["AccountId", F.col("DateOp").alias("CutoffDt"), "ClientId", "AccountNum", "ClientType"]
-    fact = legs.groupBy(*keys, *OWNER_ATTRIBUTES).agg(*sums)
+    keys = [
+        "AccountId",
+        F.col("DateOp").alias("CutoffDt"),
+        "ClientId",
+        "AccountNum",
+        F.col("ClientType").alias("Type"),
+        *OWNER_ATTRIBUTES,
+    ]
+    return legs.groupBy(*keys).agg(*sums)
+
+
+def fact_from_sums(sums: DataFrame) -> DataFrame:
+    """Round each measure once (0 when no leg qualified) and add TotalAmt; fact column order."""
+    rounded = [F.coalesce(F.col(m), F.lit(0)).cast(MONEY).alias(m) for m in FACT_MEASURES]
+    fact = sums.select(*FACT_KEYS, *rounded)
     total = (F.col("PaymentAmt") + F.col("EnrollementAmt")).cast(MONEY).alias("TotalAmt")
     return fact.select(
         "AccountId",
@@ -210,12 +227,38 @@ def account_day_fact(
         "AccountNum",
         "DateOpen",
         "ClientName",
-        F.col("ClientType").alias("Type"),
+        "Type",
         "Form",
         "RegisterDate",
     )
 
 
+def add_sums(partials: DataFrame) -> DataFrame:
+    """Combine partial sums of the same account and day."""
+    return partials.groupBy(*FACT_KEYS).agg(*[F.sum(m).alias(m) for m in FACT_MEASURES])
+
+
+def account_day_fact(
+    ops: DataFrame,
+    rates: DataFrame,
+    accounts: DataFrame,
+    clients: DataFrame,
+    masks: DataFrame,
+    start: str | dt.date = DEFAULT_WINDOW[0],
+    end: str | dt.date = DEFAULT_WINDOW[1],
+    individual_codes: Sequence[str] = INDIVIDUAL_CODES,
+) -> DataFrame:
+    """All mart measures and attributes per active account and day.
+
+    ``masks`` is a (ParamName, Mask) table as loaded from the parameter table.
+    Mask flags are computed once per posting, before the split into legs;
+    each measure is summed exactly and rounded half-up once.
+    """
+    return fact_from_sums(
+        account_day_sums(ops, rates, accounts, clients, masks, start, end, individual_codes)
+    )
+
+
 def own_account_measures(individual_codes: Sequence[str] = INDIVIDUAL_CODES) -> list[tuple[str, Column]]:
     """The four measures as the original jobs coded them, testing the own account."""
     debit = F.col("Side") == "D"

@@ -60,33 +60,33 @@ def maintain_payments_mart(
 ) -> DataFrame:
     """Run the incremental payments mart over the posting files in ``landing``.
 
-    Each micro-batch appends its postings (idempotently, by batch id) to the
-    loaded-postings table and rebuilds the mart partitions of the dates it
-    touched from every posting loaded so far.  After each batch the stored
-    mart equals the batch mart over the postings loaded so far.  Returns the
-    stored mart once the landed files are processed.
+    Each micro-batch converts and splits only its own postings and stores the
+    exact (unrounded) measure sums per account and day, by batch id.  The mart
+    partitions of the dates it touched are then re-summed from all stored
+    partial sums and rounded once, so after each batch the stored mart equals
+    the batch mart over the postings loaded so far, and a late posting never
+    makes the job rescan a whole day of the ledger.  Returns the stored mart
+    once the landed files are processed.
     """
     root = state_root.rstrip("/")
-    loaded, mart_path = f"{root}/loaded", f"{root}/corporate_payments"
+    partials, mart_path = f"{root}/partials", f"{root}/corporate_payments"
     masks = params_masks(t.params)
+    columns = [*ledger.FACT_KEYS, *ledger.FACT_MEASURES]
 
-    def build(postings: DataFrame) -> DataFrame:
-        fact = ledger.account_day_fact(
-            postings.select(*POSTING_COLUMNS), t.rates, t.accounts, t.clients, masks, start, end,
-            individual_codes,
-        )
-        return marts_from_fact(fact)[PAYMENTS]
+    def build(parts: DataFrame) -> DataFrame:
+        return marts_from_fact(ledger.fact_from_sums(ledger.add_sums(parts.select(*columns))))[PAYMENTS]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        sums = ledger.account_day_sums(
+            batch.select(*POSTING_COLUMNS), t.rates, t.accounts, t.clients, masks, start, end,
+            individual_codes,
+        ).persist()
         try:
-            write_batch(batch, loaded, batch_id, partition_by="DateOp")
-            dates = touched_values(
-                batch.where(F.col("DateOp").between(F.lit(start), F.lit(end))), "DateOp"
-            )
-            rebuild_partitions(spark, loaded, "DateOp", dates, build, mart_path, "CutoffDt")
+            write_batch(sums, partials, batch_id, partition_by="CutoffDt")
+            dates = touched_values(sums, "CutoffDt")
+            rebuild_partitions(spark, partials, "CutoffDt", dates, build, mart_path, "CutoffDt")
         finally:
-            batch.unpersist()
+            sums.unpersist()
 
     query = (
         _posting_stream(spark, landing, t.operations.schema, files_per_batch)
