@@ -75,3 +75,26 @@ def test_operation_line_cases(spark):
 def test_trip_lines_match_reference(spark, data_dir, scratch, data):
     root = f"{data_dir}/{data}"
     assert_matches_duckdb(ingest.trip_csv_ingest(spark, root, scratch), root, ingest.TRIP_CSV_INGEST_DUCKDB, "trip lines")
+
+
+def test_delivered_files_are_numbered_by_line(spark, scratch):
+    import os
+
+    # Made-up delivered files: one plain, one under a source_file= folder, with CRLF and a blank line.
+    with open(os.path.join(scratch, "ops_a.csv"), "w", newline="") as f:
+        f.write("AccountDB;AccountCR;DateOp;Amount;Currency;Comment\r\n1;2;2020-11-01;5;RUB;x\r\n\r\n3;4;2020-11-02;6;RUB;y\r\n")
+    os.makedirs(os.path.join(scratch, "source_file=ops_b.csv"))
+    with open(os.path.join(scratch, "source_file=ops_b.csv", "part-0.txt"), "w") as f:
+        f.write("AccountDB;AccountCR;DateOp;Amount;Currency;Comment\n9;8;2020-11-03;7;USD;z\n")
+    lines = delivered.read_delivered_lines(spark, scratch)
+    got = sorted((r["source_file"], r["line_no"], r["line"]) for r in lines.collect())
+    assert got == [
+        ("ops_a.csv", 1, "AccountDB;AccountCR;DateOp;Amount;Currency;Comment"),
+        ("ops_a.csv", 2, "1;2;2020-11-01;5;RUB;x"),
+        ("ops_a.csv", 3, ""),
+        ("ops_a.csv", 4, "3;4;2020-11-02;6;RUB;y"),
+        ("ops_b.csv", 1, "AccountDB;AccountCR;DateOp;Amount;Currency;Comment"),
+        ("ops_b.csv", 2, "9;8;2020-11-03;7;USD;z"),
+    ]
+    valid = delivered.valid_operations(delivered.parse_operation_lines(lines))
+    assert valid.count() == 3
