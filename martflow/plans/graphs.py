@@ -43,3 +43,26 @@ def account_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     edges = ops.select(F.col("AccountDB").alias("src"), F.col("AccountCR").alias("dst"), F.lit(1).cast("long").alias("w"))
     ranks = graph.flow_rank(edges)
     return ranks.select(F.col("id").alias("AccountId"), F.col("rank").alias("FlowRank"))
+
+
+# Independent DuckDB statement of the components (reachability by a recursive
+# query), over the source tables registered as views; used by the tests.
+CLIENT_PAYMENT_COMPONENTS_DUCKDB = """
+WITH RECURSIVE owner AS (
+    SELECT a.AccountId, a.ClientId FROM bank_account a JOIN bank_client c ON a.ClientId = c.ClientId
+), pairs AS (
+    SELECT DISTINCT p.ClientId AS a, q.ClientId AS b
+    FROM ledger_operation o
+    JOIN owner p ON p.AccountId = o.AccountDB JOIN owner q ON q.AccountId = o.AccountCR
+    WHERE p.ClientId <> q.ClientId
+), links AS (
+    SELECT a, b FROM pairs UNION SELECT b, a FROM pairs
+), reach(id, comp) AS (
+    SELECT ClientId, ClientId FROM bank_client
+    UNION
+    SELECT l.b, r.comp FROM reach r JOIN links l ON l.a = r.id
+), labels AS (
+    SELECT id, min(comp) AS comp FROM reach GROUP BY id
+)
+SELECT id, comp, count(*) OVER (PARTITION BY comp) FROM labels
+"""

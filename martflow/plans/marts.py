@@ -362,3 +362,15 @@ SELECT AccountId, DateOp AS CutoffDt,
          AS DECIMAL(18,2)) AS FLPaidAmt
 FROM legs GROUP BY AccountId, DateOp
 """
+
+MARTS_PUBLISH_DUCKDB = _FACT_DUCKDB + """
+SELECT 'corporate_payments', 'per_date', count(*), count(DISTINCT CutoffDt), count(DISTINCT CutoffDt)
+FROM fact
+UNION ALL
+SELECT 'corporate_account', 'per_date', count(*), count(DISTINCT CutoffDt), count(DISTINCT CutoffDt)
+FROM fact
+UNION ALL
+SELECT 'corporate_info', 'per_date', count(DISTINCT (ClientId, CutoffDt)), count(DISTINCT CutoffDt),
+       count(DISTINCT CutoffDt)
+FROM fact
+"""

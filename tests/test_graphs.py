@@ -81,3 +81,12 @@ def test_flow_rank_matches_power_iteration(spark, root):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for k, v in expected.items():
         assert abs(got[k] - v) <= 1e-4 * v
+
+
+def test_components_match_recursive_reference(spark, root01):
+    from compare import assert_matches_duckdb
+
+    assert_matches_duckdb(
+        graphs.client_payment_components(spark, root01), root01,
+        graphs.CLIENT_PAYMENT_COMPONENTS_DUCKDB, "components",
+    )

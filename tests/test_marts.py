@@ -73,3 +73,9 @@ def test_upsert_leaves_other_dates_unchanged(spark, root, scratch):
         full.where(F.col("CutoffDt").isin(chosen))
     )
     assert_same_bag([tuple(r) for r in upserted.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_publish_report_matches_reference(spark, root, scratch):
+    assert_matches_duckdb(
+        marts.marts_publish(spark, root, "per_date", f"{scratch}/p"), root, marts.MARTS_PUBLISH_DUCKDB, "publish"
+    )
