@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.calendar import month_start, utc_date
-from martflow.functions.trips import SPAN_END, SPAN_START, TRIP_COLUMNS
+from martflow.functions.trips import SPAN_START, TRIP_COLUMNS
 from martflow.session import output_folder
 from martflow.sources import delivered, sinks, tables
 
