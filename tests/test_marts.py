@@ -79,3 +79,26 @@ def test_publish_report_matches_reference(spark, root, scratch):
     assert_matches_duckdb(
         marts.marts_publish(spark, root, "per_date", f"{scratch}/p"), root, marts.MARTS_PUBLISH_DUCKDB, "publish"
     )
+
+
+def test_restatement_preview_against_separate_marts(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from martflow.plans import restate
+    from martflow.plans.bank import bank_tables
+    from martflow.plans.ledger_quality import PREVIOUS_BUILD
+
+    for data in ("sf0.001", "odd"):
+        root = f"{data_dir}/{data}"
+        preview = {r["CutoffDt"]: r for r in restate.restatement_preview(spark, root).collect()}
+        t = bank_tables(spark, root)
+        before = {(r[0], r[9]): r for r in restate.payments_mart(
+            t.operations.where(F.col("LoadTs") <= F.lit(PREVIOUS_BUILD)), t).collect()}
+        after = {(r[0], r[9]): r for r in restate.payments_mart(t.operations, t).collect()}
+        for day, row in preview.items():
+            keys = [k for k in after if k[1] == day]
+            added = sum(1 for k in keys if k not in before)
+            changed = sum(1 for k in keys if k in before and tuple(before[k]) != tuple(after[k]))
+            delta = sum(after[k][2] for k in keys) - sum(before[k][2] for k in before if k[1] == day)
+            assert (row["RowsAdded"], row["RowsChanged"], row["PaymentAmtDelta"]) == (added, changed, delta)
+        assert preview, data
