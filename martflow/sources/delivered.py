@@ -12,7 +12,7 @@ files are ``,``-separated with 18 fields bound by position.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.trips import TRIP_COLUMNS
@@ -51,19 +51,20 @@ TRIP_TYPES = {
 }
 
 
-def number_lines(files: DataFrame) -> DataFrame:
-    """source_file, line_no, line from whole files given as (path, value).
-
-    The file name is the last path segment, or the value of a
-    ``source_file=<name>`` folder holding the file.
-    """
-    path = F.col("path")
+def _file_name(path: Column) -> Column:
+    """The file's name: the last path segment, or the value of a
+    ``source_file=<name>`` folder holding the file."""
     folder_name = F.regexp_extract(path, r"source_file=([^/]+)/[^/]+$", 1)
-    name = F.when(folder_name != F.lit(""), folder_name).otherwise(
-        F.regexp_extract(path, r"([^/]+)$", 1)
-    )
+    return F.when(folder_name != F.lit(""), folder_name).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
+
+
+def number_lines(files: DataFrame) -> DataFrame:
+    """source_file, line_no, line from whole files given as (path, value)."""
     text = F.regexp_replace(F.col("value"), "\n$", "")
-    lines = files.select(name.alias("source_file"), F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
+    lines = files.select(
+        _file_name(F.col("path")).alias("source_file"),
+        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
+    )
     return lines.select(
         "source_file",
         (F.col("pos") + 1).cast("long").alias("line_no"),
@@ -74,12 +75,31 @@ def number_lines(files: DataFrame) -> DataFrame:
 def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """source_file, line_no, line for every line of the files under ``folder``.
 
-    Each file is read whole by one task (``wholetext``) so its lines can be
-    numbered; delivered files are modest in size, and files are spread over
-    tasks.
+    Files are read as ordinary splittable text, so a large file is read by
+    many tasks.  A line belongs to the split it starts in and splits read
+    their lines in order: each line is numbered within its split, the line
+    counts of the earlier splits of the same file (one small row per split)
+    are added, and the result is the 1-based line number in the file.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return number_lines(files.select(F.input_file_name().alias("path"), "value"))
+    raw = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.input_file_name().alias("path"),
+        F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
+    within = Window.partitionBy("path", "_block").orderBy("_seq")
+    numbered = raw.withColumn("_n", F.row_number().over(within))
+    blocks = numbered.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "path", "_block", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset")
+    )
+    lines = numbered.join(offsets, ["path", "_block"])
+    return lines.select(
+        _file_name(F.col("path")).alias("source_file"),
+        (F.col("_offset") + F.col("_n")).cast("long").alias("line_no"),
+        "line",
+    )
 
 
 def _unquote(field: Column) -> Column:

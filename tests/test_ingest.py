@@ -98,3 +98,22 @@ def test_delivered_files_are_numbered_by_line(spark, scratch):
     ]
     valid = delivered.valid_operations(delivered.parse_operation_lines(lines))
     assert valid.count() == 3
+
+
+def test_line_numbers_across_many_splits(spark, scratch):
+    import os
+
+    # A made-up 2,000-line file read in small splits, so lines are numbered across splits.
+    lines = [f"{i};{i + 1};2020-11-01;{i}.5;RUB;text {i}" for i in range(1, 2001)]
+    lines[700] = ""
+    with open(os.path.join(scratch, "big.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 5
+        df = delivered.read_delivered_lines(spark, scratch)
+        got = sorted((r["line_no"], r["line"]) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
