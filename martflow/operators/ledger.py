@@ -26,8 +26,7 @@ from martflow.functions.money import MONEY, money_sum
 from martflow.operators.masks import FOOD_LIST, VEHICLE_LIST, with_mask_flags
 from martflow.operators.rates import convert_postings
 
-# Client type codes of individuals and legal entities: the long forms of the
-# brief and the short forms of the original jobs.
+# Client type codes of individuals and legal entities, long and short forms.
 INDIVIDUAL_CODES = ("ФЛ", "Ф")
 LEGAL_ENTITY_CODES = ("ЮЛ", "Ю")
 
@@ -260,7 +259,7 @@ def account_day_fact(
 
 
 def own_account_measures(individual_codes: Sequence[str] = INDIVIDUAL_CODES) -> list[tuple[str, Column]]:
-    """The four measures as the original jobs coded them, testing the own account."""
+    """The four own-account measures: class and owner type of the account itself."""
     debit = F.col("Side") == "D"
     credit = F.col("Side") == "C"
     individual = F.col("ClientType").isin(*individual_codes)

@@ -249,7 +249,8 @@ def own_account_amts(
     end: str | dt.date = END,
     individual_codes: Sequence[str] = ledger.INDIVIDUAL_CODES,
 ) -> DataFrame:
-    """The four measures as first coded, testing the account itself, per account and day."""
+    """Per account and day, the four own-account measures: the class and owner type tested
+    are the account's own, not its counterparty's."""
     legs = ledger_legs(spark, root, start, end)
     return ledger.sum_legs(
         legs,

@@ -1,6 +1,6 @@
 """The three marts in Spark SQL over temporary views of the source tables.
 
-The views carry the table names of the bank brief: ``Client``, ``Account``,
+The views carry the bank's short table names: ``Client``, ``Account``,
 ``Operation``, ``Rate`` and ``ParamsTech``.  The statements follow the same
 plan as the DataFrame marts (daily rate rows, an equi-join, one split into
 legs, one aggregation) so the two builds can be compared and timed against
@@ -122,7 +122,7 @@ GROUP BY ClientId, CutoffDt, ClientName, Type, Form, RegisterDate
 
 
 def register_source_views(spark: SparkSession, root: str) -> None:
-    """Register the bank tables as temporary views under the brief's names."""
+    """Register the bank tables as temporary views under their short names."""
     t = bank_tables(spark, root)
     for attr, view in VIEW_NAMES.items():
         getattr(t, attr).createOrReplaceTempView(view)

@@ -43,7 +43,7 @@ def mask_list_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyword_patterns(masks: DataFrame, list_col: str = "ListName") -> DataFrame:
-    """Per list, the keyword alternation of the original DataFrame job.
+    """Per list, one keyword alternation pattern.
 
     Each mask loses every ``%`` and has its backslashes doubled; empty results
     are dropped; the distinct keywords are sorted by code point and joined

@@ -65,12 +65,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
-    """A stable folder under the shared checkpoint root for a job's output.
+    """A fresh folder under the shared checkpoint root for a job's default output.
 
-    Jobs that store a table by default write here, overwriting the previous
-    run, so that reruns replace rather than accumulate.
+    Each call names a new folder, so a default run never replaces files it did
+    not write itself; pass an explicit path to a job to overwrite a table in
+    place.
     """
-    return f"{checkpoint_root(spark)}/martflow/output/{name}"
+    return f"{checkpoint_root(spark)}/martflow/output/{name}/{uuid.uuid4().hex}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -83,7 +83,7 @@ def test_flow_rank_matches_power_iteration(spark, root):
         assert abs(got[k] - v) <= 1e-4 * v
 
 
-def test_components_match_recursive_reference(spark, root01):
+def test_components_match_recursive_statement(spark, root01):
     from compare import assert_matches_duckdb
 
     assert_matches_duckdb(

@@ -29,7 +29,7 @@ def test_trip_and_zone_ingest(spark, data_dir, scratch, data):
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "sf0.01", "odd"])
-def test_operation_lines_match_reference(spark, data_dir, data):
+def test_operation_lines_match_duckdb(spark, data_dir, data):
     root = f"{data_dir}/{data}"
     assert_matches_duckdb(ingest.parse_operation_csv(spark, root), root, ingest.OPERATION_CSV_INGEST_DUCKDB, "valid")
     assert_matches_duckdb(ingest.operation_csv_rejects(spark, root), root, ingest.OPERATION_CSV_REJECTS_DUCKDB, "rejects")
@@ -72,7 +72,7 @@ def test_operation_line_cases(spark):
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "sf0.01", "odd"])
-def test_trip_lines_match_reference(spark, data_dir, scratch, data):
+def test_trip_lines_match_duckdb(spark, data_dir, scratch, data):
     root = f"{data_dir}/{data}"
     assert_matches_duckdb(ingest.trip_csv_ingest(spark, root, scratch), root, ingest.TRIP_CSV_INGEST_DUCKDB, "trip lines")
 

@@ -23,11 +23,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_matches_reference(spark, root, job, sql):
+def test_matches_duckdb(spark, root, job, sql):
     assert_matches_duckdb(job(spark, root), root, sql, job.__name__)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_matches_reference_on_odd_rows(spark, data_dir, job, sql):
+def test_matches_duckdb_on_odd_rows(spark, data_dir, job, sql):
     odd = f"{data_dir}/odd"
     assert_matches_duckdb(job(spark, odd), odd, sql, job.__name__)

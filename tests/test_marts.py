@@ -3,7 +3,7 @@ from compare import assert_matches_duckdb, assert_same_bag
 from martflow.plans import marts
 
 
-def test_account_day_fact_matches_reference(spark, root):
+def test_account_day_fact_matches_duckdb(spark, root):
     fact = marts.account_day_fact(spark, root)
     assert fact.columns == [
         "AccountId", "ClientId", "CutoffDt", "PaymentAmt", "EnrollementAmt", "TaxAmt",
@@ -13,11 +13,11 @@ def test_account_day_fact_matches_reference(spark, root):
     assert_matches_duckdb(fact, root, marts.ACCOUNT_DAY_FACT_DUCKDB, "account_day_fact")
 
 
-def test_ledger_legs_match_reference(spark, root):
+def test_ledger_legs_match_duckdb(spark, root):
     assert_matches_duckdb(marts.ledger_legs(spark, root), root, marts.LEDGER_LEGS_DUCKDB, "legs")
 
 
-def test_stored_marts_match_reference(spark, root, scratch):
+def test_stored_marts_match_duckdb(spark, root, scratch):
     for name, fn, sql in [
         ("corporate_payments", marts.corporate_payments, marts.CORPORATE_PAYMENTS_DUCKDB),
         ("corporate_account", marts.corporate_account, marts.CORPORATE_ACCOUNT_DUCKDB),
@@ -28,7 +28,7 @@ def test_stored_marts_match_reference(spark, root, scratch):
         assert_matches_duckdb(stored, root, sql, name)
 
 
-def test_own_account_amts_match_reference(spark, root):
+def test_own_account_amts_match_duckdb(spark, root):
     assert_matches_duckdb(
         marts.own_account_amts(spark, root), root, marts.OWN_ACCOUNT_AMTS_DUCKDB, "own"
     )
@@ -75,7 +75,7 @@ def test_upsert_leaves_other_dates_unchanged(spark, root, scratch):
     assert_same_bag([tuple(r) for r in upserted.collect()], [tuple(r) for r in expected.collect()])
 
 
-def test_publish_report_matches_reference(spark, root, scratch):
+def test_publish_report_matches_duckdb(spark, root, scratch):
     assert_matches_duckdb(
         marts.marts_publish(spark, root, "per_date", f"{scratch}/p"), root, marts.MARTS_PUBLISH_DUCKDB, "publish"
     )

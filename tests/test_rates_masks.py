@@ -24,7 +24,7 @@ MASK_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", RATE_CASES + MASK_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
-def test_matches_reference(spark, root, job, sql):
+def test_matches_duckdb(spark, root, job, sql):
     assert_matches_duckdb(job(spark, root), root, sql, job.__name__)
 
 
