@@ -96,7 +96,16 @@ def configured_masks(masks: DataFrame, list_name: str, name_col: str = "ParamNam
     return configured_mask_lists(masks.where(F.col(name_col) == list_name), name_col).get(list_name, [])
 
 
-def _literal_or_join(df: DataFrame, text_col: str, masks: DataFrame, list_name: str, flag: str, literal) -> DataFrame:
+def _literal_or_join(
+    df: DataFrame,
+    text_col: str,
+    masks: DataFrame,
+    list_name: str,
+    flag: str,
+    literal: list[str] | None,
+) -> DataFrame:
+    """Flag by literal predicates, or, for a list too long for them, by a
+    broadcast semi join (hits) and anti join (misses) on the pattern table."""
     if literal is not None:
         return df.withColumn(flag, matches_any_mask(F.col(text_col), literal))
     patterns = bounded_broadcast(
