@@ -121,6 +121,9 @@ def split_legs(
     ``OWNER_ATTRIBUTES``).  Legs on unknown accounts or owners are dropped;
     counterparty attributes are NULL when the counterparty is unknown.
     """
+    # The dimension is not repartitioned up front: adaptive execution splits a
+    # hot account's join partition only for shuffles it plans itself, and that
+    # protection is worth more than sharing one dimension shuffle.
     dim = known_accounts(accounts, clients)
     columns = ["ClientId", "AccountNum", "Type", *owner_attributes]
     debit = _side_attributes(dim, "db_", columns)
