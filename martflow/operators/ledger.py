@@ -7,7 +7,8 @@ other account is the counterparty.
 
 Plan shape.  The account dimension (accounts whose owner exists) is joined to
 the postings twice, once on each account column, *before* the postings are
-split into legs: that shuffles each posting once per join instead of twice.
+split into legs: that shuffles each posting once per join instead of twice,
+and both joins read one shared (reused) shuffle of the dimension.
 ``inline`` then emits the two legs from one row, and a leg is kept only when
 its own account is known.  Every mart measure is a conditional sum over legs,
 so the fact is one aggregation with partial (map-side) sums; a hot account
@@ -87,10 +88,6 @@ def known_accounts(accounts: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
-def _side_attributes(dim: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:
-    return dim.select([F.col(c).alias(prefix + c) for c in ["AccountId", *columns]])
-
-
 def _leg(side: str, own: str, cp: str, own_id: str, cp_id: str, extra: Sequence[str]) -> Column:
     fields = [
         F.lit(side).alias("Side"),
@@ -121,15 +118,21 @@ def split_legs(
     ``OWNER_ATTRIBUTES``).  Legs on unknown accounts or owners are dropped;
     counterparty attributes are NULL when the counterparty is unknown.
     """
-    # The dimension is not repartitioned up front: adaptive execution splits a
-    # hot account's join partition only for shuffles it plans itself, and that
-    # protection is worth more than sharing one dimension shuffle.
-    dim = known_accounts(accounts, clients)
     columns = ["ClientId", "AccountNum", "Type", *owner_attributes]
-    debit = _side_attributes(dim, "db_", columns)
-    credit = _side_attributes(dim, "cr_", columns)
-    joined = postings.join(debit, postings["AccountDB"] == debit["db_AccountId"], "left").join(
-        credit, postings["AccountCR"] == credit["cr_AccountId"], "left"
+    # Both joins use the dimension's own AccountId as the key and rename the
+    # attributes only afterwards, so the two dimension shuffles are the same
+    # plan and Spark reuses one exchange for both; the exchanges stay ones the
+    # planner inserts, which adaptive execution can split for a hot account.
+    dim = known_accounts(accounts, clients).select("AccountId", *columns)
+    db, cr = dim.alias("db"), dim.alias("cr")
+    joined = (
+        postings.join(db, postings["AccountDB"] == F.col("db.AccountId"), "left")
+        .join(cr, F.col("AccountCR") == F.col("cr.AccountId"), "left")
+        .select(
+            *[postings[c] for c in postings.columns],
+            *[F.col(f"db.{c}").alias(f"db_{c}") for c in ["AccountId", *columns]],
+            *[F.col(f"cr.{c}").alias(f"cr_{c}") for c in ["AccountId", *columns]],
+        )
     )
     legs = F.filter(
         F.array(
