@@ -59,7 +59,7 @@ def fare_features(trips: DataFrame) -> DataFrame:
         F.col("PULocationID").cast("double").alias("pickup_zone"),
         F.col("DOLocationID").cast("double").alias("dropoff_zone"),
         (F.trunc(utc_date(pickup), "month") == F.lit(TEST_MONTH)).alias("is_test"),
-    ).where(F.col("label").isNotNull())
+    )
 
 
 def fare_regression(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
@@ -74,7 +74,9 @@ def fare_regression(spark: SparkSession, root: str, model_path: str | None = Non
                 GBTRegressor(maxIter=20, maxDepth=6, maxBins=64, seed=7),
             ]
         )
-        model = pipeline.fit(train)
+        # Every usable trip counts in Rows; a trip without a fare cannot be learned
+        # from or scored, so it is left out of training and of the error sums.
+        model = pipeline.fit(train.where(F.col("label").isNotNull()))
         model.write().overwrite().save(model_path or output_folder(spark, "fare_model"))
         mean_label = train.agg(F.avg("label")).first()[0]
         rows = []
