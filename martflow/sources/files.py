@@ -33,13 +33,15 @@ def read_delimited_typed(
     sep: str = ",",
     encoding: str = "UTF-8",
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Files with a header line, fields bound by position to a declared schema.
 
     Malformed fields become NULL (permissive mode) and the rest of the line is
-    kept; blank lines are skipped.  Timestamps are read in the session time zone.
+    kept; blank lines are skipped.  Timestamps are wall-clock times in
+    ``time_zone`` (UTC by default), whatever the session's zone.
     """
-    return spark.read.csv(
+    return spark.read.option("timeZone", time_zone).csv(
         path,
         sep=sep,
         header=True,
