@@ -3,9 +3,9 @@
 Each iteration is a join of the edges with the current vertex values and an
 aggregation per vertex, so work spreads over the edges; a hub vertex (a
 collector account with millions of payers) is a skewed join key that
-adaptive execution splits.  The vertex table is persisted between iterations
-and checkpointed to the shared checkpoint folder every few iterations, which
-cuts the lineage so a lost executor recomputes at most a few iterations.
+adaptive execution splits.  What passes from one iteration to the next is
+checkpointed to the shared checkpoint folder (ranks every few iterations,
+component edges in each), so a lost executor recomputes little.
 Convergence is tested with one small aggregate per iteration.
 """
 
@@ -50,44 +50,66 @@ class _Iterations:
             self.previous = None
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
     ``vertices``: column ``id``; ``edges``: columns ``src``, ``dst`` (either
-    direction).  Returns ``id``, ``component``.  Labels propagate as minima
-    over neighbours, with each vertex also adopting its label's label (pointer
-    jumping), which shortens long chains.
+    direction).  Returns ``id``, ``component``.  Alternates two contractions
+    until the edges no longer change: every vertex first hands its larger
+    neighbours to its smallest neighbour, then its smaller ones.  Each keeps
+    the components as they are and shortens paths geometrically, so the rounds
+    grow with the logarithm of a chain's length, never with the length itself.
+    What remains is one edge from each vertex to its component's smallest.
     """
-    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = links.where(F.col("src") != F.col("dst")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    state = _Iterations(vertices.select("id", F.col("id").alias("component")))
-    labels = state.current
-    for _ in range(max_iterations):
-        offered = links.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "component"
-        )
-        proposed = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
-        jumped = (
-            proposed.alias("p")
-            .join(labels.alias("l"), F.col("p.component") == F.col("l.id"), "left")
-            .select(
-                F.col("p.id").alias("id"),
-                F.least(F.col("p.component"), F.coalesce(F.col("l.component"), F.col("p.component"))).alias(
-                    "component"
-                ),
-            )
-        )
-        previous = labels
-        labels = state.advance(jumped)
-        changed = labels.join(previous.withColumnRenamed("component", "old"), "id").where(
-            F.col("component") != F.col("old")
-        )
-        converged = changed.isEmpty()
-        state.release_previous()
-        if converged:
-            break
-    links.unpersist()
-    return labels
+    checkpoint_root(edges.sparkSession)
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    before = None
+    while (now := _edge_fingerprint(links)) != before:
+        before = now
+        links = _link_smaller(_link_larger(links)).checkpoint(eager=True)
+    return vertices.join(links.withColumnRenamed("high", "id"), "id", "left").select(
+        "id", F.coalesce("low", "id").alias("component")
+    )
+
+
+def _edge_fingerprint(links: DataFrame) -> tuple[int, int | None, int | None]:
+    """Count and two order-free hashes of a set of distinct edges."""
+    return tuple(
+        links.agg(
+            F.count(F.lit(1)),
+            F.bit_xor(F.xxhash64("high", "low")),
+            F.bit_xor(F.xxhash64("low", "high", F.lit(1))),
+        ).first()
+    )
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Join every vertex's larger neighbours to the smallest of it and its neighbours."""
+    both = links.select(F.col("high").alias("id"), F.col("low").alias("other")).unionByName(
+        links.select(F.col("low").alias("id"), F.col("high").alias("other"))
+    )
+    smallest = both.groupBy("id").agg(F.min("other").alias("least_other"))
+    return (
+        links.join(smallest, F.col("low") == F.col("id"))
+        .select("high", F.least("id", "least_other").alias("low"))
+        .distinct()
+    )
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Join every vertex and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("high").agg(F.min("low").alias("least_low"))
+    moved = links.join(smallest, "high").where(F.col("low") != F.col("least_low"))
+    return (
+        moved.select(F.col("low").alias("high"), F.col("least_low").alias("low"))
+        .unionByName(smallest.withColumnRenamed("least_low", "low"))
+        .distinct()
+    )
 
 
 def flow_rank(
@@ -101,6 +123,8 @@ def flow_rank(
     Vertices are every ``src`` and ``dst``.  Self-loops carry no weight.  Mass
     of vertices without outgoing weight is spread evenly.  Iterates until the
     summed absolute change falls below ``tolerance``.  Returns ``id``, ``rank``.
+    Raises when ``max_iterations`` pass without reaching it, since the ranks
+    would then be wrong by an unknown amount.
     """
     spark = edges.sparkSession
     vertices = (
@@ -156,6 +180,8 @@ def flow_rank(
         state.release_previous()
         if delta is not None and delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"flow rank did not converge to {tolerance} in {max_iterations} iterations")
     transitions.unpersist()
     vertices.unpersist()
     return ranks.select("id", "rank")

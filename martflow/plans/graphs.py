@@ -23,6 +23,7 @@ def client_payment_components(spark: SparkSession, root: str) -> DataFrame:
     payee = owners.select(F.col("AccountId").alias("AccountCR"), F.col("ClientId").alias("dst"))
     pairs = (
         t.operations.select("AccountDB", "AccountCR")
+        .distinct()
         .join(payer, "AccountDB")
         .join(payee, "AccountCR")
         .select("src", "dst")

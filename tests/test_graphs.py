@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import pytest
 from compare import duckdb_rows
 
 from martflow.plans import graphs
@@ -53,6 +54,27 @@ def test_components_on_made_up_chain(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 9: 9}
 
 
+@pytest.mark.parametrize("n", [150, 5000])
+def test_long_chain_is_one_component(spark, n):
+    """Payments in a single chain 1, n, n-1, ..., 2: the smallest id starts far from most."""
+    from martflow.operators.graph import connected_components
+
+    order = [1, *range(n, 1, -1)]
+    vertices = spark.createDataFrame([(i,) for i in order], "id bigint")
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src bigint, dst bigint")
+    got = connected_components(vertices, edges)
+    assert got.count() == n
+    assert [r[0] for r in got.select("component").distinct().collect()] == [1]
+
+
+def test_flow_rank_raises_without_convergence(spark):
+    from martflow.operators.graph import flow_rank
+
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 5), (1, 3, 2)], "src bigint, dst bigint, w bigint")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        flow_rank(edges, max_iterations=2)
+
+
 def _pagerank(edges, damping=0.85, iters=500):
     nodes = sorted({a for a, _ in edges} | {b for _, b in edges})
     n = len(nodes)
