@@ -88,6 +88,18 @@ def jaccard_groups(
     )
 
 
+def one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``documents`` with the smallest id of their near-duplicate group.
+
+    A text without words is a group of its own.  Rows equal in id and text are
+    the same document and stay or go together.
+    """
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    groups = jaccard_groups(documents.select(key.alias("key"), F.col(text_column).alias("text")), "key")
+    first = groups.where(F.col("key").eqNullSafe(F.col("component_id"))).select(F.col("key").alias("first_key"))
+    return documents.join(first.distinct(), key.eqNullSafe(F.col("first_key")), "left_semi")
+
+
 def _each_text(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
     data, bounds = fingerprints.text_bytes(batch.column("text"))
     hashes, starts = fingerprints.words(data, bounds, fold_case=True)

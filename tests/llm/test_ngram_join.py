@@ -3,7 +3,7 @@
 import random
 import re
 
-from martflow.llm.ngram_join import jaccard_groups
+from martflow.llm.ngram_join import jaccard_groups, one_of_each_group
 
 
 def _shingles(text):
@@ -77,3 +77,11 @@ def test_null_ids_extra_columns_and_no_rows(spark, documents_of):
     got = [tuple(r) for r in jaccard_groups(documents_of(rows, schema)).collect()]
     assert sorted(got, key=str) == sorted([(None, 2, 3), (3, 2, 3), (None, 3, None)], key=str)
     assert jaccard_groups(documents_of([])).count() == 0
+
+
+def test_one_of_each_group_keeps_whole_rows(documents_of):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(4, text, "a"), (2, text + " more", "b"), (3, "", "c"), (5, None, "d"), (2, "other words", "e"), (None, "x", "f")]
+    kept = one_of_each_group(documents_of(rows, "doc_id long, text string, id string"))
+    assert kept.columns == ["doc_id", "text", "id"]
+    assert sorted(r.id for r in kept.collect()) == ["b", "c", "d", "e", "f"]
