@@ -12,8 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
+BITS = 1 << 25
+BITS_A_ROW = 1 << 15
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WINDOW_BASE = np.uint64(0xD6E8FEB86659FD93)
 _MASK = (1 << 64) - 1
@@ -141,3 +145,35 @@ def shingles(hashes: np.ndarray, starts: np.ndarray, width: int) -> Iterator[np.
 def signed(h: np.ndarray) -> np.ndarray:
     """The same bits as Spark's signed 64-bit integers."""
     return h.view(np.int64)
+
+
+def bitmap(hashes: DataFrame) -> np.ndarray:
+    """Which of ``BITS`` slots the 64-bit fingerprints in the only column fill, two each.
+
+    Its size does not depend on how many there are.  The more there are, the
+    more others pass the test as well, so what passes still needs a join.
+    """
+    value = F.col(hashes.columns[0])
+    bits = hashes.select(F.explode(F.array(*(_slot(value, probe) for probe in (0, 1)))).alias("bit"))
+    rows = (
+        bits.groupBy(F.floor(F.col("bit") / BITS_A_ROW).alias("row"))
+        .agg(F.bitmap_construct_agg(F.col("bit") % BITS_A_ROW).alias("bits"))
+        .collect()
+    )
+    filled = np.zeros((BITS // BITS_A_ROW, BITS_A_ROW // 8), np.uint8)
+    for row in rows:
+        filled[row["row"]] = np.frombuffer(row["bits"], np.uint8)
+    return filled.reshape(-1)
+
+
+def _slot(hashes: Column, probe: int) -> Column:
+    return F.shiftrightunsigned(hashes, 39 - 25 * probe) % BITS
+
+
+def in_bitmap(filled: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which fingerprints may be among those that fill the bitmap; none that is gets lost."""
+    found = np.ones(len(hashes), bool)
+    for probe in (0, 1):
+        slot = ((hashes >> np.uint64(39 - 25 * probe)) % np.uint64(BITS)).view(np.int64)
+        found &= (filled[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+    return found

@@ -6,13 +6,14 @@ multi-match prefixes.  Every text orders its shingles by one global order,
 rare ones first.  If two texts link, then for any m their first
 ``n - ceil(t * n) + m`` shingles share at least m.  A text whose shingles are
 common elsewhere gets a larger m, and so a longer prefix, and a pair is only
-verified when it shares as many prefix shingles as the smaller m of the two.
+verified when it shares as many prefix shingles as these lengths demand.
 
 Texts with equal shingle sets are one node from the start.  In a large group
 of near copies nearly all pairs link, and listing them would take the square
 of its size.  So each shingle first proposes only pairs with one pivot text,
-and what these link is joined into components; the full join then covers the
-pairs between different components, which is all that is left to find.
+the one that shares most with others, and what these link is joined into
+components.  The full join then covers the pairs between different components,
+which is all that is left to find.
 """
 
 from __future__ import annotations
@@ -67,15 +68,11 @@ def jaccard_groups(
     sets = _shingle_prefixes(texts, width, percent, common).checkpoint(eager=True)
     postings = _shared_postings(sets).checkpoint(eager=True)
 
-    nodes = postings.select("node").distinct()
-    owners = sets.where(F.col("n") > 0).groupBy("node").agg(F.min("id").alias("id")).join(nodes, "node", "left_semi")
-    owned = texts.join(owners.withColumnRenamed("id", "owner"), F.col("id").eqNullSafe(F.col("owner")), "left_semi")
-    contents = _whole_sets(owned, width, common).checkpoint(eager=True)
-
-    links = _verified(_pivot_pairs(postings), contents, percent).checkpoint(eager=True)
-    grouped = connected_components(nodes.withColumnRenamed("node", "id"), links)
-    rest = _verified(_pairs_between(postings, grouped, percent), contents, percent).checkpoint(eager=True)
-    joined = connected_components(nodes.withColumnRenamed("node", "id"), links.unionByName(rest))
+    nodes = postings.select(F.col("node").alias("id")).distinct()
+    links = _verified(_pivot_pairs(postings, percent), texts, sets, width, percent, common)
+    grouped = connected_components(nodes, links)
+    rest = _verified(_pairs_between(postings, grouped, percent), texts, sets, width, percent, common)
+    joined = connected_components(nodes, links.unionByName(rest))
 
     members = sets.join(joined.withColumnRenamed("id", "node"), "node", "left").select(
         "id", "n", F.coalesce("component", "node").alias("component")
@@ -189,10 +186,10 @@ def _shingle_prefixes(texts: DataFrame, width: int, percent: int, classes: np.nd
 def _shared_postings(sets: DataFrame) -> DataFrame:
     """The prefix shingles that at least two different sets have in their prefixes.
 
-    Columns: ``shingle``, ``node``, ``n``, ``at`` (place in the prefix, from
-    0), ``others`` (how many more rows have it) and the pivot's ``pivot`` and
-    ``pivot_n``.  Each text gives as many shingles as a fifth of its own, so
-    even a shingle that every text has is a small part of the rows.
+    Columns: ``shingle``, ``node``, ``n``, ``at`` (place in the prefix, from 0)
+    and ``others`` (how many more rows have it).  Each text gives as many
+    shingles as a fifth of its own, so even a shingle that every text has is a
+    small part of the rows.
     """
     rows = sets.where(F.col("n") > 0).select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
     same = Window.partitionBy("shingle")
@@ -200,74 +197,74 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
         rows.withColumns(
             {
                 "others": F.count(F.lit(1)).over(same) - 1,
-                "first": F.min(F.struct("node", "n")).over(same),
+                "first": F.min("node").over(same),
                 "last": F.max("node").over(same),
             }
         )
-        .where(F.col("first.node") != F.col("last"))
-        .select(
-            "shingle", "node", "n", "at", "others", F.col("first.node").alias("pivot"), F.col("first.n").alias("pivot_n")
-        )
+        .where(F.col("first") != F.col("last"))
+        .select("shingle", "node", "n", "at", "others")
         .distinct()
     )
 
 
-def _whole_sets(texts: DataFrame, width: int, classes: np.ndarray) -> DataFrame:
-    """``node``, ``n`` and the whole set ``keys`` of every text."""
-    shared = texts.sparkSession.sparkContext.broadcast(classes)
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [_ordered(s, shared.value) for s in _each_text(batch, width)]
-            nodes = pa.array([_node(s) if len(s) else 0 for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [nodes, pa.array([len(s) for s in sets], pa.int64()), _lists(sets)], names=["node", "n", "keys"]
-            )
-
-    return texts.select("text").mapInArrow(whole, "node long, n long, keys array<long>")
-
-
 def _needed(n: Column, percent: int) -> Column:
     """How many shingles a set of ``n`` must share with any set it links with."""
     return F.ceil(n * percent / 100)
 
 
-def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _may_link(a: Column, b: Column, matches: Column, beyond: Column, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` with so many matches in their prefixes can link.
+
+    ``beyond`` is the larger number of shingles that either prefix leaves out.
+    Two sets that link share at least ``percent / (100 + percent)`` of their
+    total size, and all of these but ``beyond`` lie in both prefixes.
+    """
+    shared = F.ceil((a + b) * percent / (100 + percent))
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (matches >= shared - beyond)
 
 
-def _pivot_pairs(postings: DataFrame) -> DataFrame:
+def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """``src``, ``dst``: every text and the pivots that share much of its prefix."""
+    central = postings.groupBy("node").agg((F.sum("others") / F.max("n")).alias("central"))
+    pivot = F.max(F.struct("central", "node", "n")).over(Window.partitionBy("shingle"))
+    beyond = F.greatest("n", "pivot_n") - F.least(_prefix_length(F.col("n"), percent), _prefix_length(F.col("pivot_n"), percent))
     return (
-        postings.where(F.col("node") != F.col("pivot"))
+        postings.join(central, "node")
+        .withColumn("pivot", pivot)
+        .select("node", "n", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n"))
+        .where(F.col("node") != F.col("pivot"))
         .groupBy("node", "pivot", "n", "pivot_n")
         .agg(F.count(F.lit(1)).alias("matches"))
-        .where(F.col("matches") >= F.least(F.lit(MAX_MATCHES), "n", "pivot_n"))
+        .where(_may_link(F.col("n"), F.col("pivot_n"), F.col("matches") * 2, beyond, percent))
         .select(F.col("node").alias("src"), F.col("pivot").alias("dst"))
     )
 
 
+def _prefix_length(n: Column, percent: int) -> Column:
+    return F.least(n, n - _needed(n, percent) + MAX_MATCHES)
+
+
 def _pairs_between(postings: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """``src``, ``dst``: every pair of texts of different components that may link.
 
     A text's expected number of candidates, counted from how many others have
-    its shingles, sets how many prefix shingles a pair must share.  For each
-    shingle the texts outside its largest component meet all the others, so a
-    group that is already joined is never paired with itself.
+    its shingles, sets the length of its prefix.  For each shingle the texts
+    outside its largest component meet all the others, so a group that is
+    already joined is never paired with itself.
     """
     needed = _needed(F.col("n"), percent)
     matches = (
         postings.where(F.col("at") <= F.col("n") - needed)
         .groupBy("node")
-        .agg(F.sum("others").alias("cost"))
-        .select("node", F.ceil(F.log2(F.col("cost") + 1)).alias("wanted"))
+        .agg(F.ceil(F.log2(F.sum("others") + 1)).alias("wanted"))
     )
     prefixes = (
         postings.join(matches, "node", "left")
         .join(components.withColumnRenamed("id", "node"), "node")
         .withColumn("m", F.greatest(F.lit(1), F.least(F.coalesce("wanted", F.lit(1)), F.lit(MAX_MATCHES), needed)))
-        .where(F.col("at") < F.col("n") - needed + F.col("m"))
-        .select("shingle", "node", "n", "m", "component")
+        .withColumn("left_out", needed - F.col("m"))
+        .where(F.col("at") < F.col("n") - F.col("left_out"))
+        .select("shingle", "node", "n", "left_out", "component")
     )
     largest = (
         prefixes.groupBy("shingle", "component")
@@ -285,25 +282,61 @@ def _pairs_between(postings: DataFrame, components: DataFrame, percent: int) ->
             (F.col("a.shingle") == F.col("b.shingle"))
             & (F.col("a.component") != F.col("b.component"))
             & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
-            & _similar_sizes(F.col("a.n"), F.col("b.n"), percent),
+            & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent),
         )
         .groupBy(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("matches"), F.min(F.least("a.m", "b.m")).alias("m"))
-        .where(F.col("matches") >= F.col("m"))
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.first("a.n").alias("n"),
+            F.first("b.n").alias("other_n"),
+            F.first(F.greatest("a.left_out", "b.left_out")).alias("left_out"),
+        )
+        .where(_may_link(F.col("n"), F.col("other_n"), F.col("matches"), F.col("left_out"), percent))
         .select("src", "dst")
     )
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+def _verified(
+    pairs: DataFrame, texts: DataFrame, sets: DataFrame, width: int, percent: int, classes: np.ndarray
+) -> DataFrame:
     """The pairs whose whole sets reach the similarity."""
+    pairs = pairs.checkpoint(eager=True)
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    owners = sets.select("node", "id").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id"))
+    wanted = fingerprints.bitmap(owners.select(_row_hash(F.col("node"), F.xxhash64("id"))))
+    contents = _whole_sets(texts, width, classes, wanted).checkpoint(eager=True)
     a = contents.select(F.col("node").alias("src"), F.col("n").alias("src_n"), F.col("keys").alias("src_keys"))
     b = contents.select(F.col("node").alias("dst"), F.col("n").alias("dst_n"), F.col("keys").alias("dst_keys"))
-    shared = F.size(F.array_intersect("src_keys", "dst_keys"))
     return (
         pairs.join(a, "src")
         .join(b, "dst")
-        .where(_similar_sizes(F.col("src_n"), F.col("dst_n"), percent))
-        .select("src", "dst", "src_n", "dst_n", shared.alias("shared"))
+        .select("src", "dst", "src_n", "dst_n", F.size(F.array_intersect("src_keys", "dst_keys")).alias("shared"))
         .where(F.col("shared") * 100 >= (F.col("src_n") + F.col("dst_n") - F.col("shared")) * percent)
         .select("src", "dst")
+        .checkpoint(eager=True)
     )
+
+
+def _row_hash(node: Column, id_hash: Column) -> Column:
+    return node.bitwiseXOR(id_hash)
+
+
+def _whole_sets(texts: DataFrame, width: int, classes: np.ndarray, wanted: np.ndarray) -> DataFrame:
+    """``node``, ``n`` and the whole set ``keys`` of the texts in the bitmap ``wanted``."""
+    shared = texts.sparkSession.sparkContext.broadcast((classes, wanted))
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, wanted = shared.value
+        for batch in batches:
+            sets = [_ordered(s, classes) for s in _each_text(batch, width)]
+            nodes = np.array([_node(s) if len(s) else 0 for s in sets], np.int64)
+            hashes = nodes ^ batch.column("id_hash").to_numpy()
+            some = np.flatnonzero(fingerprints.in_bitmap(wanted, hashes.view(np.uint64))).tolist()
+            sets = [sets[i] for i in some]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes[some]), pa.array([len(s) for s in sets], pa.int64()), _lists(sets)],
+                names=["node", "n", "keys"],
+            )
+
+    rows = texts.select(F.xxhash64("id").alias("id_hash"), "text")
+    return rows.mapInArrow(whole, "node long, n long, keys array<long>")
