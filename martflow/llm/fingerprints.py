@@ -12,10 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 1 << 22
 BITS = 1 << 25
 BITS_A_ROW = 1 << 15
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -66,6 +68,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content, bounds - first
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` of text, or of one row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+        group = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a)
+
+
 def _blocks(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
     """Split the bytes into blocks of about ``BLOCK_BYTES`` that cut no word."""
     at, end = 0, len(data)
@@ -177,3 +189,8 @@ def in_bitmap(filled: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         slot = ((hashes >> np.uint64(39 - 25 * probe)) % np.uint64(BITS)).view(np.int64)
         found &= (filled[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
     return found
+
+
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are white space."""
+    return _SPACE[data]

@@ -114,7 +114,7 @@ def _common_shingles(texts: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
-        for batch in batches:
+        for batch in fingerprints.small_batches(batches):
             for shingles in _each_text(batch, width):
                 np.add.at(counts, np.unique(shingles >> np.uint64(44)).view(np.int64), 1)
         slots = np.flatnonzero(counts > 4 + 4 * counts.sum() // SLOTS)
@@ -159,7 +159,7 @@ def _shingle_prefixes(texts: DataFrame, width: int, percent: int, classes: np.nd
     shared = texts.sparkSession.sparkContext.broadcast(classes)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in fingerprints.small_batches(batches):
             sizes, sets, heads = [], [], []
             for shingles in _each_text(batch, width):
                 keys = _ordered(shingles, shared.value)
@@ -327,7 +327,7 @@ def _whole_sets(texts: DataFrame, width: int, classes: np.ndarray, wanted: np.nd
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, wanted = shared.value
-        for batch in batches:
+        for batch in fingerprints.small_batches(batches):
             sets = [_ordered(s, classes) for s in _each_text(batch, width)]
             nodes = np.array([_node(s) if len(s) else 0 for s in sets], np.int64)
             hashes = nodes ^ batch.column("id_hash").to_numpy()
