@@ -30,16 +30,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
         return F.broadcast(cached)
     cached.unpersist()
     return df
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy row work when the input has
-    fewer splits than the default parallelism (a small file is one task).
-
-    Large inputs already have more splits than cores and are returned as they
-    are, so this never adds a shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

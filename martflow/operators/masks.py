@@ -4,12 +4,9 @@ The two lists are configured in the technical parameter table: rows named
 ``list1`` (vehicle masks) and ``list2`` (food masks), one LIKE pattern per
 row.  They can also arrive as comma-separated text files.
 
-Flagging a posting needs the list's patterns.  A list is configuration of a
-few dozen entries, so :func:`configured_masks` reads it once (after checking
-its size) and the patterns become literal predicates that run inside the
-generated code of the scan.  A list larger than :data:`MAX_LITERAL_MASKS`
-is matched instead by broadcasting the mask table into a semi/anti join,
-which gives the same flags.
+Flagging a posting needs the list's patterns.  A list is configuration, not
+data: :func:`configured_mask_lists` reads it once and the patterns become
+literal predicates over one pass of the postings, for lists of any length.
 """
 
 from __future__ import annotations
@@ -22,15 +19,11 @@ from martflow.functions.masks import (
     matches_any_mask,
     trimmed,
 )
-from martflow.operators.joins import bounded_broadcast, spread_for_cpu
 
 LIST_NAMES = ("list1", "list2")
 VEHICLE_LIST = "list1"
 FOOD_LIST = "list2"
 
-# Largest list turned into literal predicates.
-MAX_LITERAL_MASKS = 2_000
-
 
 def params_masks(params: DataFrame) -> DataFrame:
     """ParamName, Mask: the configured masks, trimmed, blanks and other names dropped."""
@@ -61,69 +54,24 @@ def file_masks(lines: DataFrame) -> DataFrame:
     ).select("ListName", "LineNo", (F.col("pos") + 1).cast("int").alias("ItemNo"), "Mask")
 
 
-def configured_mask_lists(masks: DataFrame, name_col: str = "ParamName") -> dict[str, list[str] | None]:
-    """Every list's distinct masks, sorted; a list too long for literal
-    predicates maps to None.
-
-    One bounded read serves all lists; only when it reaches its bound is each
-    list read on its own, again bounded.
-    """
-    distinct = masks.select(F.col(name_col).alias("_list"), "Mask").distinct()
-    bound = (MAX_LITERAL_MASKS + 1) * len(LIST_NAMES)
-    rows = distinct.limit(bound).collect()
-    if len(rows) >= bound:
-        names = [r["_list"] for r in distinct.select("_list").distinct().collect()]
-        return {
-            name: _bounded_list(distinct.where(F.col("_list") == name)) for name in names
-        }
+def configured_mask_lists(masks: DataFrame, name_col: str = "ParamName") -> dict[str, list[str]]:
+    """Every list's distinct masks, sorted, from one read of the configuration."""
     grouped: dict[str, list[str]] = {}
-    for r in rows:
-        grouped.setdefault(r["_list"], []).append(r["Mask"])
-    return {
-        name: sorted(items) if len(items) <= MAX_LITERAL_MASKS else None
-        for name, items in grouped.items()
-    }
-
-
-def _bounded_list(distinct: DataFrame) -> list[str] | None:
-    rows = distinct.limit(MAX_LITERAL_MASKS + 1).collect()
-    return None if len(rows) > MAX_LITERAL_MASKS else sorted(r["Mask"] for r in rows)
+    for name, mask in masks.select(name_col, "Mask").distinct().collect():
+        grouped.setdefault(name, []).append(mask)
+    return {name: sorted(items) for name, items in grouped.items()}
 
 
-def configured_masks(masks: DataFrame, list_name: str, name_col: str = "ParamName") -> list[str] | None:
-    """The distinct masks of one list, sorted, or None when the list is too long
-    for literal predicates."""
+def configured_masks(masks: DataFrame, list_name: str, name_col: str = "ParamName") -> list[str]:
+    """The distinct masks of one list, sorted."""
     return configured_mask_lists(masks.where(F.col(name_col) == list_name), name_col).get(list_name, [])
 
 
-def _literal_or_join(
-    df: DataFrame,
-    text_col: str,
-    masks: DataFrame,
-    list_name: str,
-    flag: str,
-    literal: list[str] | None,
-) -> DataFrame:
-    """Flag by literal predicates, or, for a list too long for them, by a
-    broadcast semi join (hits) and anti join (misses) on the pattern table."""
-    if literal is not None:
-        return df.withColumn(flag, matches_any_mask(F.col(text_col), literal))
-    patterns = bounded_broadcast(
-        masks.where(F.col("ParamName") == list_name)
-        .select(F.regexp_replace("Mask", r"\\", r"\\\\").alias("_pattern"))
-        .distinct()
-    )
-    condition = F.like(F.col(text_col), F.col("_pattern"))
-    hits = df.join(patterns, condition, "left_semi").withColumn(flag, F.lit(True))
-    misses = df.join(patterns, condition, "left_anti").withColumn(flag, F.lit(False))
-    return hits.unionByName(misses)
-
-
 def with_mask_flags(df: DataFrame, text_col: str, masks: DataFrame, flags: dict[str, str]) -> DataFrame:
     """Add one boolean column per list (``flags`` maps list name to column name)."""
     lists = configured_mask_lists(masks.where(F.col("ParamName").isin(*flags)))
     for list_name, flag in flags.items():
-        df = _literal_or_join(df, text_col, masks, list_name, flag, lists.get(list_name, []))
+        df = df.withColumn(flag, matches_any_mask(F.col(text_col), lists.get(list_name, [])))
     return df
 
 
@@ -134,4 +82,4 @@ def with_mask_flag(
 
     NULL text matches nothing, so its flag is False.
     """
-    return with_mask_flags(spread_for_cpu(df), text_col, masks, {list_name: flag})
+    return with_mask_flags(df, text_col, masks, {list_name: flag})

@@ -17,8 +17,6 @@ from martflow.sources import tables
 # Sketch accuracy for quantiles reported with 1% rank tolerance: 0.1% error.
 APPROX_QUANTILE_ACCURACY = 1_000
 HEAVY_SHARE = 0.01
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.02
 
 
 def _span_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -67,15 +65,15 @@ def heavy_destinations_approx(spark: SparkSession, root: str, share: float = HEA
 
 
 def distinct_counterparties_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Per account on either side of a posting: estimated number of distinct counterparties.
+    """Per account on either side of a posting: its number of distinct counterparties.
 
-    The sketch aggregates partially per task, so a hub account with millions
-    of payers never gathers its counterparties in one place.  Relative
-    standard deviation is 2%; small sets are estimated by linear counting over
-    the sketch registers, which is close to exact for them.
+    Repeated pairs are removed first, partly in each task, and the rest are
+    counted, so small numbers are exact and a hub account with millions of
+    payers never gathers them in one place.
     """
     ops = tables.read_table(spark, root, tables.OPERATION)
-    sides = ops.select(
+    pairs = ops.select("AccountDB", "AccountCR").distinct()
+    sides = pairs.select(
         F.inline(
             F.array(
                 F.struct(F.col("AccountDB").alias("AccountId"), F.col("AccountCR").alias("Other")),
@@ -83,9 +81,7 @@ def distinct_counterparties_approx(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     )
-    return sides.groupBy("AccountId").agg(
-        F.approx_count_distinct("Other", DISTINCT_RSD).alias("EstCounterparties")
-    )
+    return sides.distinct().groupBy("AccountId").agg(F.count("Other").alias("EstCounterparties"))
 
 
 # Independent DuckDB statements of the same results, over the source tables

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.calendar import month_start, utc_date
 from martflow.functions.trips import SPAN_START, TRIP_COLUMNS
-from martflow.session import output_folder
+from martflow.session import checkpoint_root, output_folder
 from martflow.sources import delivered, sinks, tables
 
 # Source table, stored name, partition column, and clustering columns that
@@ -97,20 +97,26 @@ def zone_lookup_ingest(spark: SparkSession, root: str, out: str | None = None) -
 def operation_csv_ingest(
     spark: SparkSession, root: str, out_root: str | None = None
 ) -> DataFrame:
-    """Parse delivered posting lines; append valid rows to the Operation table
-    (partitioned by DateOp) and overwrite the quarantine; return the valid rows."""
+    """Parse delivered posting lines once; append valid rows to the Operation table
+    (partitioned by DateOp), overwrite the quarantine, and return the valid rows."""
     out = (out_root or output_folder(spark, "operation_files")).rstrip("/")
-    parsed = delivered.parse_operation_lines(tables.read_table(spark, root, tables.OPERATION_CSV_LINES))
+    checkpoint_root(spark)
+    lines = tables.read_table(spark, root, tables.OPERATION_CSV_LINES)
+    parsed = delivered.parse_operation_lines(lines).checkpoint(eager=True)
     valid = delivered.valid_operations(parsed)
-    valid.write.mode("append").partitionBy("DateOp").parquet(f"{out}/Operation")
+    clustered = valid.repartitionByRange("DateOp", "source_file", "line_no")
+    clustered.write.mode("append").partitionBy("DateOp").parquet(f"{out}/Operation")
     delivered.rejected_operations(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     return valid
 
 
-def operation_csv_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered posting lines that fail validation, with the first failed check."""
+def operation_csv_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store delivered posting lines that fail validation, with the first failed check; return them as stored."""
+    path = out or output_folder(spark, "operation_quarantine")
     lines = tables.read_table(spark, root, tables.OPERATION_CSV_LINES)
-    return delivered.rejected_operations(delivered.parse_operation_lines(lines))
+    rejected = delivered.rejected_operations(delivered.parse_operation_lines(lines))
+    rejected.write.mode("overwrite").parquet(path)
+    return read_stored(spark, path, rejected)
 
 
 def parse_operation_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -79,7 +79,7 @@ def ownerless_accounts(spark: SparkSession, root: str) -> DataFrame:
 def account_number_check(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose number is not exactly twenty digits, with length, digits and postings."""
     accounts = tables.read_table(spark, root, tables.ACCOUNT)
-    bad = accounts.where(~F.col("AccountNum").rlike("^[0-9]{20}$")).select(
+    bad = accounts.where(~F.col("AccountNum").rlike(r"^[0-9]{20}\z")).select(
         "AccountId",
         "AccountNum",
         "ClientId",

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.calendar import month_start
+from martflow.functions.calendar import as_date, month_start
 from martflow.functions.money import MONEY, WIDE_MONEY, money_sum
 from martflow.operators import ledger
 from martflow.operators.rates import convert_postings
@@ -23,6 +23,8 @@ from martflow.plans.marts import (
 )
 
 START, END = ledger.DEFAULT_WINDOW
+# Earlier than any posting.
+BEGINNING = dt.date(1000, 1, 1)
 # Reports that follow the whole history default to all of October and November 2020.
 HISTORY = (dt.date(2020, 10, 1), dt.date(2020, 11, 30))
 
@@ -105,6 +107,80 @@ def account_running_balance(
     return daily.withColumn("RunningNetRub", F.sum("NetRub").over(running).cast(WIDE_MONEY))
 
 
+def account_statement(
+    spark: SparkSession, root: str, start: str | dt.date = START, end: str | dt.date = END
+) -> DataFrame:
+    """Every kept leg of the window in date order, with its counterparty and the balance after it.
+
+    An account's lines are ordered by date, load time, side, counterparty,
+    amount and comment.  The balance starts from the account's legs before the
+    window.  Lines are numbered and summed within days, and each day starts
+    from the totals of the days before, so no task holds an account's history.
+    """
+    t = bank_tables(spark, root)
+    converted = convert_postings(t.operations, t.rates, BEGINNING, end)
+    legs = ledger.split_legs(converted, t.accounts, t.clients, carry=["LoadTs"]).withColumn(
+        "Signed", F.when(_credit(), F.col("AmountRub")).otherwise(-F.col("AmountRub")).cast("decimal(38,6)")
+    )
+    shown = F.col("DateOp") >= F.lit(as_date(start))
+    earlier = Window.partitionBy("AccountId").orderBy("DateOp").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        legs.groupBy("AccountId", "DateOp")
+        .agg(F.sum("Signed").alias("Net"), F.count_if(shown).alias("Lines"))
+        .select(
+            "AccountId",
+            "DateOp",
+            F.coalesce(F.sum("Net").over(earlier), F.lit(0)).alias("Opening"),
+            F.coalesce(F.sum("Lines").over(earlier), F.lit(0)).alias("LinesBefore"),
+        )
+    )
+    day = Window.partitionBy("AccountId", "DateOp").orderBy(
+        "LoadTs", "Side", "CounterpartyId", "AmountRub", F.col("Comment").asc_nulls_first()
+    )
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = legs.where(shown).select(
+        "*", F.row_number().over(day).alias("DayLine"), F.sum("Signed").over(so_far).alias("DayBalance")
+    )
+    return lines.join(days, ["AccountId", "DateOp"]).select(
+        "AccountId",
+        (F.col("LinesBefore") + F.col("DayLine")).alias("LineNo"),
+        "DateOp",
+        "Side",
+        "CounterpartyId",
+        "CpAccountNum",
+        "Comment",
+        "AmountRub",
+        (F.col("Opening") + F.col("DayBalance")).cast("decimal(38,6)").alias("Balance"),
+    )
+
+
+def counterparty_concentration(
+    spark: SparkSession, root: str, start: str | dt.date = START, end: str | dt.date = END
+) -> DataFrame:
+    """Per account and day, how much of its turnover was with its largest counterparty.
+
+    Ties go to the smaller counterparty id.  The share is NULL when the
+    day's amounts add up to nothing.
+    """
+    per_pair = (
+        ledger_legs(spark, root, start, end)
+        .groupBy("AccountId", F.col("DateOp").alias("CutoffDt"), "CounterpartyId")
+        .agg(F.sum("AmountRub").alias("Rub"))
+    )
+    top = F.max(F.struct("Rub", (-F.col("CounterpartyId")).alias("Order"), "CounterpartyId")).alias("Top")
+    total = F.sum("Rub").alias("Total")
+    days = per_pair.groupBy("AccountId", "CutoffDt").agg(F.count(F.lit(1)).alias("Counterparties"), top, total)
+    return days.select(
+        "AccountId",
+        "CutoffDt",
+        "Counterparties",
+        F.col("Top.CounterpartyId").alias("TopCounterpartyId"),
+        F.col("Top.Rub").cast("decimal(28,2)").alias("TopRub"),
+        F.col("Total").cast("decimal(28,2)").alias("TotalRub"),
+        F.when(F.col("Total") != 0, F.col("Top.Rub").cast("double") / F.col("Total").cast("double")).alias("TopShare"),
+    )
+
+
 def top_accounts_by_turnover(
     spark: SparkSession,
     root: str,

@@ -16,7 +16,6 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martflow.functions.calendar import as_date
 from martflow.functions.masks import like_pattern
@@ -25,9 +24,11 @@ from martflow.operators.joins import DEFAULT_BROADCAST_ROWS
 from martflow.operators.masks import FOOD_LIST, VEHICLE_LIST, configured_masks, params_masks
 from martflow.plans.bank import bank_tables
 from martflow.plans.marts import ACCOUNT, INFO, MART_NAMES, PAYMENTS
+from martflow.session import output_folder
 
 START, END = ledger.DEFAULT_WINDOW
 
+TIMINGS = "Mart string, Seconds double"
 VIEW_NAMES = {
     "clients": "Client",
     "accounts": "Account",
@@ -129,11 +130,15 @@ def register_source_views(spark: SparkSession, root: str) -> None:
 
 
 def _like_any(column: str, masks: list[str], prefix: str, args: dict) -> str:
+    """A condition over named parameters, nested evenly so that long lists stay shallow."""
     if not masks:
         return "false"
+    if len(masks) > 50:
+        half = len(masks) // 2
+        return f"({_like_any(column, masks[:half], prefix, args)} OR {_like_any(column, masks[half:], prefix, args)})"
     names = []
-    for i, mask in enumerate(masks):
-        name = f"{prefix}{i}"
+    for mask in masks:
+        name = f"{prefix}{len(args)}"
         args[name] = like_pattern(mask)
         names.append(f":{name}")
     return f"{column} LIKE ANY ({', '.join(names)})"
@@ -155,8 +160,6 @@ def marts_via_sql(
     masks = params_masks(spark.table("ParamsTech"))
     vehicle = configured_masks(masks, VEHICLE_LIST)
     food = configured_masks(masks, FOOD_LIST)
-    if vehicle is None or food is None:
-        raise ValueError("mask lists too long for the SQL build; use the DataFrame marts")
     for i, code in enumerate(individual_codes):
         args[f"code{i}"] = code
     statement = FACT_SQL.format(
@@ -179,28 +182,20 @@ def corporate_payments_sql(
     start: str | dt.date = START,
     end: str | dt.date = END,
     individual_codes: Sequence[str] = ledger.INDIVIDUAL_CODES,
+    out_root: str | None = None,
 ) -> DataFrame:
-    """The payments mart built in SQL."""
-    return marts_via_sql(spark, root, start, end, individual_codes)[PAYMENTS]
+    """The payments mart built in SQL, after all three marts were stored and timed.
 
-
-def time_marts(spark: SparkSession, marts: dict[str, DataFrame]) -> DataFrame:
-    """Run each mart to completion (a full write to the no-op sink) and report
-    Mart and Seconds, the wall-clock time of each run."""
+    Each mart is written under ``out_root`` (by default a new folder under the
+    shared checkpoint folder), with ``timings``: Mart and Seconds.
+    """
+    out = (out_root or output_folder(spark, "marts_sql")).rstrip("/")
+    marts = marts_via_sql(spark, root, start, end, individual_codes)
     rows = []
     for name in MART_NAMES:
         began = time.perf_counter()
-        marts[name].write.format("noop").mode("overwrite").save()
+        marts[name].write.mode("overwrite").parquet(f"{out}/{name}")
         rows.append((name, round(time.perf_counter() - began, 3)))
-    return spark.createDataFrame(rows, "Mart string, Seconds double")
-
-
-def marts_sql_vs_dataframe_timings(spark: SparkSession, root: str) -> DataFrame:
-    """Mart, Build ('sql' or 'dataframe'), Seconds: both builds of the marts, timed."""
-    from martflow.plans.marts import account_day_fact, marts_from_fact
-
-    sql = time_marts(spark, marts_via_sql(spark, root)).withColumn("Build", F.lit("sql"))
-    frames = time_marts(spark, marts_from_fact(account_day_fact(spark, root))).withColumn(
-        "Build", F.lit("dataframe")
-    )
-    return sql.unionByName(frames).select("Mart", "Build", "Seconds")
+    spark.createDataFrame(rows, TIMINGS).coalesce(1).write.mode("overwrite").parquet(f"{out}/timings")
+    stored = spark.read.parquet(f"{out}/{PAYMENTS}")
+    return stored.select(*marts[PAYMENTS].columns)

@@ -7,12 +7,11 @@ files).  See :mod:`martflow.functions.masks` for the matching rules.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.masks import contains_any_keyword, mask_hits
 from martflow.operators import masks as mask_ops
-from martflow.operators.joins import bounded_broadcast, spread_for_cpu
 from martflow.sources import tables
 
 INCLUDE = "include"
@@ -23,15 +22,6 @@ def _params(spark: SparkSession, root: str) -> DataFrame:
     return mask_ops.params_masks(tables.read_table(spark, root, tables.PARAMS))
 
 
-def _literal_masks(masks: DataFrame, list_name: str) -> list[str]:
-    literal = mask_ops.configured_masks(masks, list_name)
-    if literal is None:
-        raise ValueError(
-            f"mask list {list_name!r} has more than {mask_ops.MAX_LITERAL_MASKS} masks"
-        )
-    return literal
-
-
 def params_table_load(spark: SparkSession, root: str) -> DataFrame:
     """ParamName, Mask: the two mask lists from the parameter table."""
     return _params(spark, root)
@@ -80,28 +70,23 @@ def keyword_regex_filter(
         .select("ParamName", F.replace("Mask", F.lit("%"), F.lit("")).alias("Mask"))
         .where(F.length("Mask") > 0)
     )
-    literal = mask_ops.configured_masks(keywords, list_name)
-    if literal is not None:
-        hit = contains_any_keyword(F.col("Comment"), literal)
-        return spread_for_cpu(ops).where(hit if mode == INCLUDE else ~hit)
-    words = bounded_broadcast(
-        keywords.where(F.col("ParamName") == list_name).select(F.col("Mask").alias("_kw")).distinct()
-    )
-    condition = F.col("Comment").contains(F.col("_kw"))
-    if mode == INCLUDE:
-        return ops.join(words, condition, "left_semi")
-    return ops.where(F.col("Comment").isNotNull()).join(words, condition, "left_anti")
+    words = mask_ops.configured_masks(keywords, list_name)
+    hit = F.coalesce(contains_any_keyword(F.col("Comment"), words), F.lit(False))
+    return ops.where(F.col("Comment").isNotNull() & (hit if mode == INCLUDE else ~hit))
+
+
+def _matched(text: Column, masks: list[str]) -> Column:
+    """The numbers of the masks that the text matches, as an array."""
+    if not masks:
+        return F.array().cast("array<int>")
+    return F.array_compact(F.array(*(F.when(hit, F.lit(i)) for i, hit in enumerate(mask_hits(text, masks)))))
 
 
 def mask_hits_list2(spark: SparkSession, root: str, list_name: str = mask_ops.FOOD_LIST) -> DataFrame:
     """Postings matching at least one mask of the list, with MaskCount (distinct masks matched)."""
     ops = tables.read_table(spark, root, tables.OPERATION)
-    masks = _literal_masks(_params(spark, root), list_name)
-    ops = spread_for_cpu(ops)
-    count = F.lit(0)
-    for hit in mask_hits(F.col("Comment"), masks):
-        count = count + F.coalesce(hit.cast("int"), F.lit(0))
-    return ops.withColumn("MaskCount", count.cast("int")).where(F.col("MaskCount") > 0)
+    masks = mask_ops.configured_masks(_params(spark, root), list_name)
+    return ops.withColumn("MaskCount", F.size(_matched(F.col("Comment"), masks))).where(F.col("MaskCount") > 0)
 
 
 def mask_misses_list1(spark: SparkSession, root: str, list_name: str = mask_ops.VEHICLE_LIST) -> DataFrame:
@@ -114,45 +99,29 @@ def mask_misses_list1(spark: SparkSession, root: str, list_name: str = mask_ops.
 def mask_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per configured mask: postings it matches, and those matching no other mask of its list.
 
-    One pass over the postings computes every count.  A projection evaluates
-    each mask once per row (and the per-list number of matches); the
-    aggregation then only counts flags.
+    One pass over the postings finds the masks that each text matches; only
+    these few pairs are counted.
     """
-    ops = tables.read_table(spark, root, tables.OPERATION)
-    params = _params(spark, root)
-    flags, totals, labels = [], [], []
-    for list_name in mask_ops.LIST_NAMES:
-        masks = _literal_masks(params, list_name)
-        names = [f"h_{list_name}_{i}" for i in range(len(masks))]
-        hits = mask_hits(F.col("Comment"), masks)
-        flags += [F.coalesce(h, F.lit(False)).alias(n) for n, h in zip(names, hits)]
-        matched = F.lit(0)
-        for n in names:
-            matched = matched + F.col(n).cast("int")
-        totals.append(matched.alias(f"n_{list_name}"))
-        labels += [(list_name, mask, n) for mask, n in zip(masks, names)]
+    comments = tables.read_table(spark, root, tables.OPERATION).select("Comment")
+    lists = mask_ops.configured_mask_lists(_params(spark, root))
+    labels = [(name, i, mask) for name, masks in sorted(lists.items()) for i, mask in enumerate(masks)]
+    per_list = [
+        F.struct(F.lit(name).alias("ListName"), _matched(F.col("Comment"), masks).alias("Matched"))
+        for name, masks in sorted(lists.items())
+    ]
     if not labels:
-        return ops.sparkSession.createDataFrame(
-            [], "ListName string, Mask string, Postings bigint, OnlyMask bigint"
-        )
-    flagged = spread_for_cpu(ops.select("Comment")).select(*flags).select("*", *totals)
-    aggregates = []
-    for list_name, _, name in labels:
-        aggregates.append(F.count_if(F.col(name)).alias(f"p_{name}"))
-        aggregates.append(F.count_if(F.col(name) & (F.col(f"n_{list_name}") == 1)).alias(f"o_{name}"))
-    counts = flagged.agg(*aggregates)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(list_name).alias("ListName"),
-                F.lit(mask).alias("Mask"),
-                F.col(f"p_{name}").alias("Postings"),
-                F.col(f"o_{name}").alias("OnlyMask"),
-            )
-            for list_name, mask, name in labels
-        ]
+        return spark.createDataFrame([], "ListName string, Mask string, Postings bigint, OnlyMask bigint")
+    counts = (
+        comments.select(F.inline(F.array(*per_list)))
+        .select("ListName", F.size("Matched").alias("n"), F.explode("Matched").alias("MaskNo"))
+        .groupBy("ListName", "MaskNo")
+        .agg(F.count(F.lit(1)).alias("Postings"), F.count_if(F.col("n") == 1).alias("OnlyMask"))
+    )
+    return (
+        spark.createDataFrame(labels, "ListName string, MaskNo int, Mask string")
+        .join(counts, ["ListName", "MaskNo"], "left")
+        .select("ListName", "Mask", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("Postings", "OnlyMask")))
     )
-    return counts.select(F.inline(rows))
 
 
 # Independent DuckDB statements of the same results (default parameters), over

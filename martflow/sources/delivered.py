@@ -19,8 +19,8 @@ from martflow.functions.trips import TRIP_COLUMNS
 
 OPERATION_HEADER = "AccountDB;AccountCR;DateOp;Amount;Currency;Comment"
 OPERATION_FIELDS = ["AccountDB", "AccountCR", "DateOp", "Amount", "Currency", "Comment"]
-# A separator outside quotes: an even number of quotes follows it.
-SEMICOLON_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a separator outside quotes while a line is split.
+FIELD_MARK = "\x01"
 INTEGER = r"^[+-]?[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DOTTED_DATE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
@@ -109,7 +109,17 @@ def _unquote(field: Column) -> Column:
 
 
 def _skipped(line: Column, header: str) -> Column:
-    return (F.trim(line) == F.lit(header)) | (F.trim(line) == F.lit(""))
+    text = F.regexp_replace(line, r"^\s+|\s+$", "")
+    return (text == F.lit(header)) | (text == F.lit(""))
+
+
+def _split_outside_quotes(line: Column) -> Column:
+    """Fields between semicolons, read from the left: every second piece between quotes is inside them."""
+    pieces = F.transform(
+        F.split(line, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(";"), F.lit(FIELD_MARK))).otherwise(piece),
+    )
+    return F.split(F.array_join(pieces, '"'), FIELD_MARK, -1)
 
 
 def parse_operation_lines(lines: DataFrame) -> DataFrame:
@@ -119,7 +129,7 @@ def parse_operation_lines(lines: DataFrame) -> DataFrame:
     line, AccountDB, AccountCR, DateOp, Amount, Currency, Comment, Reason.
     """
     kept = lines.where(~_skipped(F.col("line"), OPERATION_HEADER))
-    fields = F.transform(F.split(F.col("line"), SEMICOLON_OUTSIDE_QUOTES, -1), _unquote)
+    fields = F.transform(_split_outside_quotes(F.col("line")), _unquote)
     parts = kept.select("source_file", "line_no", "line", fields.alias("f"))
     f = [F.get(F.col("f"), i) for i in range(6)]
     date_text = f[2]

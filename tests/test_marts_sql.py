@@ -17,11 +17,3 @@ def test_sql_marts_on_odd_rows(spark, data_dir):
     a = marts_sql.corporate_payments_sql(spark, odd)
     b = marts.marts_from_fact(marts.account_day_fact(spark, odd))[marts.PAYMENTS]
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_timings_cover_both_builds(spark, root):
-    rows = marts_sql.marts_sql_vs_dataframe_timings(spark, root).collect()
-    assert {(r["Mart"], r["Build"]) for r in rows} == {
-        (m, b) for m in marts.MART_NAMES for b in ("sql", "dataframe")
-    }
-    assert all(r["Seconds"] >= 0 for r in rows)

@@ -52,19 +52,3 @@ def test_keyword_modes_partition_non_null_comments(spark, root):
     inc = masks.keyword_regex_filter(spark, root, "list2", "include").count()
     exc = masks.keyword_regex_filter(spark, root, "list2", "exclude").count()
     assert inc + exc == ops.where("Comment is not null").count()
-
-
-def test_long_mask_lists_match_through_the_join_path(spark, data_dir, monkeypatch):
-    from martflow.operators import masks as mask_ops
-
-    for data in ("sf0.001", "odd"):
-        root = f"{data_dir}/{data}"
-        ops = spark.read.parquet(f"{root}/ledger_operation.parquet")
-        params = mask_ops.params_masks(spark.read.parquet(f"{root}/calc_params.parquet"))
-        flags = {"list1": "v", "list2": "f"}
-        literal = mask_ops.with_mask_flags(ops, "Comment", params, flags)
-        with monkeypatch.context() as patch:
-            patch.setattr(mask_ops, "MAX_LITERAL_MASKS", 2)
-            assert mask_ops.configured_mask_lists(params) == {"list1": None, "list2": None}
-            joined = mask_ops.with_mask_flags(ops, "Comment", params, flags)
-            assert_same_bag([tuple(r) for r in joined.collect()], [tuple(r) for r in literal.collect()])
