@@ -251,6 +251,10 @@ def _pairs_between(postings: DataFrame, components: DataFrame, percent: int) ->
     its shingles, sets the length of its prefix.  For each shingle the texts
     outside its largest component meet all the others, so a group that is
     already joined is never paired with itself.
+
+    A prefix shingle that no other prefix has is shared with no text in which
+    it would precede the current one.  So the places of a common shingle bound
+    what two texts can share, which rules out most pairs on the spot.
     """
     needed = _needed(F.col("n"), percent)
     matches = (
@@ -258,13 +262,15 @@ def _pairs_between(postings: DataFrame, components: DataFrame, percent: int) ->
         .groupBy("node")
         .agg(F.ceil(F.log2(F.sum("others") + 1)).alias("wanted"))
     )
+    shared_before = F.row_number().over(Window.partitionBy("node").orderBy("at")) - 1
     prefixes = (
-        postings.join(matches, "node", "left")
+        postings.withColumn("before", shared_before)
+        .join(matches, "node", "left")
         .join(components.withColumnRenamed("id", "node"), "node")
         .withColumn("m", F.greatest(F.lit(1), F.least(F.coalesce("wanted", F.lit(1)), F.lit(MAX_MATCHES), needed)))
         .withColumn("left_out", needed - F.col("m"))
         .where(F.col("at") < F.col("n") - F.col("left_out"))
-        .select("shingle", "node", "n", "left_out", "component")
+        .select("shingle", "node", "n", "left_out", "component", "before", (F.col("n") - F.col("at")).alias("after"))
     )
     largest = (
         prefixes.groupBy("shingle", "component")
@@ -275,6 +281,7 @@ def _pairs_between(postings: DataFrame, components: DataFrame, percent: int) ->
         .select("shingle", "largest")
     )
     split = prefixes.join(largest, "shingle")
+    can_share = F.least("a.before", "b.before") + F.least("a.after", "b.after")
     few, every = split.where(F.col("component") != F.col("largest")).alias("a"), split.alias("b")
     return (
         few.join(
@@ -282,7 +289,8 @@ def _pairs_between(postings: DataFrame, components: DataFrame, percent: int) ->
             (F.col("a.shingle") == F.col("b.shingle"))
             & (F.col("a.component") != F.col("b.component"))
             & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node")))
-            & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent),
+            & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
+            & (can_share * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent),
         )
         .groupBy(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"))
         .agg(
