@@ -33,17 +33,17 @@ def _bank(spark):
         "Currency string, Rate decimal(12,4), RateDate date",
     )
     params = spark.createDataFrame(
-        [("list1", "%а\\м%"), ("list1", "%трансп%средс%"), ("list2", "%молок%"), ("list2", "%сельск%прод%")],
+        [("list1", "%б\\т%"), ("list1", "%прокат%машин%"), ("list2", "%кефир%"), ("list2", "%свеж%овощ%")],
         "ParamName string, Value string",
     )
     load = dt.datetime(2020, 11, 6)
     ops = spark.createDataFrame(
         [
-            (20, 10, D(2020, 11, 1), Decimal("100"), "RUB", "за молоко", load),
-            (10, 30, D(2020, 11, 1), Decimal("2"), "USD", "аренда а\\м", load),
-            (10, 30, D(2020, 11, 2), Decimal("2"), "USD", "аренда а\\м", load),
+            (20, 10, D(2020, 11, 1), Decimal("100"), "RUB", "за кефир", load),
+            (10, 30, D(2020, 11, 1), Decimal("2"), "USD", "аренда б\\т", load),
+            (10, 30, D(2020, 11, 2), Decimal("2"), "USD", "аренда б\\т", load),
             (11, 20, D(2020, 11, 2), Decimal("50"), "RUB", None, load),
-            (30, 11, D(2020, 11, 3), Decimal("10"), "RUB", "сельские продукты", load),
+            (30, 11, D(2020, 11, 3), Decimal("10"), "RUB", "свежие овощи", load),
             (10, 10, D(2020, 11, 3), Decimal("5"), "RUB", "перевод", load),
             (20, 99, D(2020, 11, 4), Decimal("12000000"), "RUB", "заем", load),
             (10, 20, D(2020, 11, 4), Decimal("7"), "EUR", "услуги", load),
