@@ -20,6 +20,7 @@ from martflow.plans import (
     approx,
     graphs,
     ingest,
+    ledger_positions,
     ledger_quality,
     ledger_reports,
     marts,
@@ -30,12 +31,13 @@ from martflow.plans import (
     restate,
     trip_quality,
     trip_reports,
+    trip_review,
     trips,
 )
 
 MODULES = [
-    rates, masks, marts, marts_sql, restate, ledger_reports, ledger_quality, ingest,
-    approx, trips, trip_reports, trip_quality, graphs, models,
+    rates, masks, marts, marts_sql, restate, ledger_reports, ledger_positions, ledger_quality,
+    ingest, approx, trips, trip_reports, trip_review, trip_quality, graphs, models,
 ]
 
 
