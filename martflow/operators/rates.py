@@ -15,6 +15,7 @@ fan-out-then-rank over the postings.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,9 +58,13 @@ def latest_rates(rates: DataFrame, as_of: str | dt.date) -> DataFrame:
     return latest.select("Currency", "r.RateDate", "r.Rate", "r.Copies")
 
 
-def daily_rates(rates: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
+def daily_rates(
+    rates: DataFrame, start: str | dt.date, end: str | dt.date, days: Sequence[dt.date] | None = None
+) -> DataFrame:
     """One row per currency and day of ``[start, end]`` with a rate in force.
 
+    With ``days``, only these days of the window get rows.
+
     Columns: RateCurrency, RateDay, RateDate (publication used), Rate.
     """
     lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
@@ -68,9 +73,13 @@ def daily_rates(rates: DataFrame, start: str | dt.date, end: str | dt.date) -> D
     )
     first_day = F.greatest(F.col("ValidFrom"), lo)
     last_day = F.least(F.coalesce(F.date_sub(F.col("ValidTo"), 1), hi), hi)
+    if days is None:
+        covered = F.sequence(first_day, last_day)
+    else:
+        covered = F.filter(F.array(*map(F.lit, days)), lambda day: day.between(first_day, last_day))
     return intervals.select(
         F.col("Currency").alias("RateCurrency"),
-        F.explode(F.sequence(first_day, last_day)).alias("RateDay"),
+        F.explode(covered).alias("RateDay"),
         F.col("ValidFrom").alias("RateDate"),
         "Rate",
     )
@@ -82,14 +91,19 @@ def window_postings(ops: DataFrame, start: str | dt.date, end: str | dt.date) ->
 
 
 def convert_postings(
-    ops: DataFrame, rates: DataFrame, start: str | dt.date, end: str | dt.date
+    ops: DataFrame,
+    rates: DataFrame,
+    start: str | dt.date,
+    end: str | dt.date,
+    days: Sequence[dt.date] | None = None,
 ) -> DataFrame:
     """Windowed postings converted to roubles; postings without a rate drop out.
 
     Adds RateDate, Rate and AmountRub (exact, ``decimal(31,6)``) to the posting
-    columns.
+    columns.  ``days`` names the only dates that occur, if they are known, so
+    that a stray date far away does not fill the years between with rates.
     """
-    day_rates = bounded_broadcast(daily_rates(rates, start, end))
+    day_rates = bounded_broadcast(daily_rates(rates, start, end, days))
     posted = window_postings(ops, start, end)
     joined = posted.join(
         day_rates,

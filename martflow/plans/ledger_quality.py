@@ -44,15 +44,20 @@ def _posting_counts(ops: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def orphan_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Postings naming a debit or credit account missing from the account table."""
+    """Postings naming a debit or credit account missing from the account table.
+
+    The missing ids are found first, from distinct ids alone.  They are few, so
+    whole postings are usually not shuffled.
+    """
     ops = tables.read_table(spark, root, tables.OPERATION)
-    ids = tables.read_table(spark, root, tables.ACCOUNT).select("AccountId")
-    db = ids.select(F.col("AccountId").alias("_db"))
-    cr = ids.select(F.col("AccountId").alias("_cr"))
-    flagged = ops.join(db, ops["AccountDB"] == db["_db"], "left").join(
-        cr, ops["AccountCR"] == cr["_cr"], "left"
+    accounts = tables.read_table(spark, root, tables.ACCOUNT).select("AccountId")
+    missing = bounded_broadcast(_posting_accounts(ops).distinct().join(accounts, "AccountId", "left_anti"))
+    db = missing.select(F.col("AccountId").alias("_db"), F.lit(True).alias("_db_missing"))
+    cr = missing.select(F.col("AccountId").alias("_cr"), F.lit(True).alias("_cr_missing"))
+    flagged = ops.join(db, ops["AccountDB"].eqNullSafe(db["_db"]), "left").join(
+        cr, ops["AccountCR"].eqNullSafe(cr["_cr"]), "left"
     )
-    db_missing, cr_missing = F.col("_db").isNull(), F.col("_cr").isNull()
+    db_missing, cr_missing = F.col("_db_missing").isNotNull(), F.col("_cr_missing").isNotNull()
     side = (
         F.when(db_missing & cr_missing, "both").when(db_missing, "D").when(cr_missing, "C")
     )

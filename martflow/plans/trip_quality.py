@@ -61,17 +61,12 @@ def split_trips(spark: SparkSession, root: str, trips: DataFrame) -> tuple[DataF
 def trip_quarantine(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write clean and quarantined trips; return the quarantine as stored.
 
-    The trips are reasoned once and persisted, so both writes share one pass.
+    Each table is written by its own scan, so no copy of the whole feed is kept.
     """
     out = (out_root or output_folder(spark, "trip_quarantine")).rstrip("/")
-    trips = tables.read_table(spark, root, tables.TRIP)
-    reasoned = with_zone_flags(spark, root, trips).withColumn("Reason", first_failed_check())
-    reasoned = reasoned.select(*TRIP_COLUMNS, "Reason").persist()
-    try:
-        sinks.write_parquet(reasoned.where(F.col("Reason").isNull()).drop("Reason"), f"{out}/clean")
-        sinks.write_parquet(reasoned.where(F.col("Reason").isNotNull()), f"{out}/quarantine")
-    finally:
-        reasoned.unpersist()
+    clean, quarantined = split_trips(spark, root, tables.read_table(spark, root, tables.TRIP))
+    sinks.write_parquet(clean, f"{out}/clean")
+    sinks.write_parquet(quarantined, f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine").select(*TRIP_COLUMNS, "Reason")
 
 

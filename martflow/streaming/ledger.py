@@ -150,11 +150,11 @@ def stream_account_day_totals(
         try:
             write_batch(batch.where("_late").drop("_late"), late_root, batch_id)
             on_time = batch.where(~F.col("_late")).drop("_late")
-            span = on_time.agg(F.min("DateOp"), F.max("DateOp")).first()
-            if span[0] is None:
+            posted = touched_values(on_time, "DateOp")
+            if not posted:
                 return
             legs = ledger.split_legs(
-                convert_postings(on_time, t.rates, span[0], span[1]), t.accounts, t.clients
+                convert_postings(on_time, t.rates, min(posted), max(posted), posted), t.accounts, t.clients
             )
             debit = F.col("Side") == "D"
             partial = legs.groupBy("AccountId", "DateOp").agg(

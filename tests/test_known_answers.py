@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from martflow.operators.rates import daily_rates
 from martflow.plans import approx, ledger_quality, ledger_reports, marts, marts_sql, masks, models
 from martflow.sources import delivered
 
@@ -109,3 +110,17 @@ def test_counterparty_concentration(spark, ledger):
     rows = {r.AccountId: tuple(r)[2:] for r in ledger_reports.counterparty_concentration(spark, root).collect()}
     assert rows[10] == (3, 20, Decimal(40), Decimal(100), 0.4)
     assert rows[30] == (2, 10, Decimal(40), Decimal(40), 1.0)
+
+
+def test_a_stray_date_does_not_fill_the_years_between_with_rates(spark):
+    published = [("USD", Decimal(70), dt.date(2020, 1, 1)), ("USD", Decimal(80), dt.date(2020, 11, 2))]
+    rates = spark.createDataFrame(published, SCHEMAS["currency_rate"])
+    days = [dt.date(2019, 1, 1), dt.date(2020, 11, 1), DAY, dt.date(9999, 1, 1)]
+    rows = daily_rates(rates, days[0], days[-1], days).orderBy("RateDay").collect()
+    assert [(r.RateDay, int(r.Rate)) for r in rows] == [(days[1], 70), (days[2], 80), (days[3], 80)]
+
+
+def test_orphan_postings_name_the_missing_side(spark, ledger):
+    root = ledger([_posting(10, 20, "1"), _posting(99, 20, "2"), _posting(10, 98, "3"), _posting(99, 99, "4"), _posting(99, 20, "2")])
+    rows = ledger_quality.orphan_postings(spark, root).collect()
+    assert sorted((int(r.Amount), r.MissingSide) for r in rows) == [(2, "D"), (2, "D"), (3, "C"), (4, "both")]
