@@ -1,7 +1,7 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, context weighs them.
 
-Every kind has a pattern, a check of what it matched (Luhn for card numbers,
-the remainder by 97 for bank accounts, the range of address parts) and a
+Every kind has a pattern, a check of what it proposed (Luhn for card numbers,
+length and remainder by 97 for bank accounts, the range of address parts) and a
 starting score, which rises when a word that goes with the kind stands shortly
 before.  Spans of the base kinds always stay; of the other kinds only those
 whose score reaches a minimum.
@@ -31,6 +31,20 @@ CONTEXT_SCORE = 0.35
 
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_ACCOUNT_START = re.compile(r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+_ACCOUNT_CHARS = {c: int(c, 36) for c in "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+MIN_ACCOUNT_LENGTH, MAX_ACCOUNT_LENGTH = 15, 34
+# Characters of an international bank account number, by country.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _SPAN = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -73,28 +87,56 @@ def _phone_length(match: str) -> bool:
     return 9 <= sum(c.isdigit() for c in match) <= 15
 
 
-def _mod_97(match: str) -> bool:
-    account = match.replace(" ", "")
-    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts, read from their first four characters up to where their country's numbers end.
+
+    What follows may look like more of the number, so the text alone does not
+    tell its end.  For countries without a listed length it is the last place
+    at which a word ends and the remainder is right.
+    """
+    free = 0
+    for start in _ACCOUNT_START.finditer(text):
+        if start.start() < free:
+            continue
+        length = ACCOUNT_LENGTHS.get(start[0][:2])
+        head = int("".join(str(int(c, 36)) for c in start[0]))
+        rest, at, end = 0, start.end(), 0
+        for n in range(5, (length or MAX_ACCOUNT_LENGTH) + 1):
+            at += text[at : at + 1] == " "
+            if text[at : at + 1] not in _ACCOUNT_CHARS:
+                break
+            value = _ACCOUNT_CHARS[text[at]]
+            rest = (rest * (10 if value < 10 else 100) + value) % 97
+            at += 1
+            if n >= (length or MIN_ACCOUNT_LENGTH) and text[at : at + 1] not in _ACCOUNT_CHARS:
+                if (rest * 10**6 + head) % 97 == 1:
+                    end = at
+        if end:
+            yield start.start(), end
+            free = end
 
 
 def _mixed(match: str) -> bool:
     return any(c.isdigit() for c in match) and any(c.isalpha() for c in match)
 
 
-# kind: (pattern, check, starting score, words that go with it)
+def _matches(pattern: str, check: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
+    compiled = re.compile(pattern)
+    return lambda text: (match.span() for match in compiled.finditer(text) if check(match[0]))
+
+
+# kind: (what finds it, starting score, words that go with it)
 RULES = {
-    "ip": (r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _address_parts, 0.6, r"\b(ip|address|host|server)\b"),
-    "card": (r"[0-9](?:[ -]?[0-9])++", _luhn, 0.6, r"\b(card|visa|mastercard|credit|karte|carte|tarjeta)\b"),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", _phone_length, 0.6, r"\b(phone|tel|call|mobile|fax|telefon)\b"),
-    "iban": (
-        r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Z0-9])", _mod_97, 0.9, r"\b(iban|account|konto|cuenta)\b",
-    ),
+    "ip": (_matches(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _address_parts), 0.6, r"\b(ip|address|host|server)\b"),
+    "card": (_matches(r"[0-9](?:[ -]?[0-9])++", _luhn), 0.6, r"\b(card|visa|mastercard|credit|karte|carte|tarjeta)\b"),
+    "phone": (_matches(r"\+[0-9][ ().0-9-]+[0-9]", _phone_length), 0.6, r"\b(phone|tel|call|mobile|fax|telefon)\b"),
+    "iban": (_accounts, 0.9, r"\b(iban|account|konto|cuenta)\b"),
     "secret": (
-        r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,256}+(?![A-Za-z0-9_-])", _mixed, 0.3, r"\b(token|key|secret|password|passwd)\b",
+        _matches(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,256}+(?![A-Za-z0-9_-])", _mixed),
+        0.3, r"\b(token|key|secret|password|passwd)\b",
     ),
 }
-_RULES = {kind: (re.compile(p), check, score, re.compile(near, re.I)) for kind, (p, check, score, near) in RULES.items()}
+_RULES = {kind: (find, score, re.compile(near, re.I)) for kind, (find, score, near) in RULES.items()}
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -113,14 +155,12 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def spans_in(text: str) -> list[tuple[str, int, int, float]]:
     """Kind, start, end and score of every span, by kind and then start."""
     found = [("email", a, b, 0.95) for a, b in _emails(text)]
-    for kind, (pattern, check, score, near) in _RULES.items():
-        for match in pattern.finditer(text):
-            if check(match[0]):
-                a, b = match.span()
-                close = near.search(text, max(0, a - CONTEXT_CHARS), a) is not None
-                total = round(min(1.0, score + CONTEXT_SCORE * close), 2)
-                if kind in BASE_KINDS or total >= MIN_SCORE:
-                    found.append((kind, a, b, total))
+    for kind, (find, score, near) in _RULES.items():
+        for a, b in find(text):
+            close = near.search(text, max(0, a - CONTEXT_CHARS), a) is not None
+            total = round(min(1.0, score + CONTEXT_SCORE * close), 2)
+            if kind in BASE_KINDS or total >= MIN_SCORE:
+                found.append((kind, a, b, total))
     return found
 
 

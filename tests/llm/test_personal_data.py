@@ -4,6 +4,8 @@ import random
 import re
 import time
 
+import pytest
+
 from martflow.llm import personal_data as pd
 
 PLAIN = {
@@ -54,9 +56,25 @@ def test_checksums_and_context():
     assert pd.spans_in(far) == []
 
 
+@pytest.mark.parametrize("after", ["", ".", " Please pay", " Bank", " 2024", " AND 12 MORE", " DE89370400440532013000", "\nBIC COBADEFF"])
+@pytest.mark.parametrize("account", ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "NO9386011117947", "MT84MALT011000012345MTLCAST001S"])
+def test_accounts_end_where_their_country_says(account, after):
+    text = f"IBAN {account}{after}"
+    found = [text[a:b] for kind, a, b, _ in pd.spans_in(text) if kind == "iban"]
+    assert found == [account] + ["DE89370400440532013000"] * (after.startswith(" DE"))
+    assert pd.redacted(text).startswith("IBAN [IBAN]")
+
+
+def test_accounts_of_other_countries_end_with_a_word():
+    account = "DZ580002100001113000000570"
+    for after in ("", " Bank", " now"):
+        assert [s[1:3] for s in pd.spans_in(account + after) if s[0] == "iban"] == [(0, len(account))]
+    assert [s for s in pd.spans_in("DE88370400440532013000 Bank, DE8937040044053201300 and DE893704004405320130001") if s[0] == "iban"] == []
+
+
 def test_long_texts_take_linear_time():
     started = time.time()
-    for text in ("a" * 10**6 + "@", "a@" * 300_000, "9" * 10**6, "1." * 300_000, "+1 " * 300_000, "A1" * 10**6, "+1" + " " * 10**6):
+    for text in ("a" * 10**6 + "@", "a@" * 300_000, "9" * 10**6, "1." * 300_000, "+1 " * 300_000, "A1" * 10**6, "AB12 " * 200_000, "+1" + " " * 10**6):
         pd.spans_in(text)
     assert time.time() - started < 30
 
