@@ -132,8 +132,7 @@ RULES = {
     "phone": (_matches(r"\+[0-9][ ().0-9-]+[0-9]", _phone_length), 0.6, r"\b(phone|tel|call|mobile|fax|telefon)\b"),
     "iban": (_accounts, 0.9, r"\b(iban|account|konto|cuenta)\b"),
     "secret": (
-        _matches(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,256}+(?![A-Za-z0-9_-])", _mixed),
-        0.3, r"\b(token|key|secret|password|passwd)\b",
+        _matches(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}+", _mixed), 0.3, r"\b(token|key|secret|password|passwd)\b",
     ),
 }
 _RULES = {kind: (find, score, re.compile(near, re.I)) for kind, (find, score, near) in RULES.items()}

@@ -72,6 +72,12 @@ def test_accounts_of_other_countries_end_with_a_word():
     assert [s for s in pd.spans_in("DE88370400440532013000 Bank, DE8937040044053201300 and DE893704004405320130001") if s[0] == "iban"] == []
 
 
+def test_secrets_of_any_length():
+    for length in (16, 256, 257, 5000):
+        secret = ("a1B2_" * length)[:length]
+        assert pd.redacted(f"the key {secret}, kept") == "the key [SECRET], kept"
+
+
 def test_long_texts_take_linear_time():
     started = time.time()
     for text in ("a" * 10**6 + "@", "a@" * 300_000, "9" * 10**6, "1." * 300_000, "+1 " * 300_000, "A1" * 10**6, "AB12 " * 200_000, "+1" + " " * 10**6):
