@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -45,6 +46,11 @@ _ASIDE_NAMES = set(
     " comments disqus footer contentinfo complementary toolbar pagination pager login signup search".split()
 )
 _HEADER_NAMES = {"header", "masthead", "banner"}
+_COMMENT_NAMES = {"comment", "comments", "disqus"}
+# Names that only say what else a page has or lacks, such as no-sidebar.
+_MODIFIER = re.compile(r"(?<![a-z0-9])(?:no|not|has|have|with|without|hide)[-_]\S*")
+# An element beside the article: not at all, by its name only, or surely.  Layout wrappers can have such names too.
+_INSIDE, _NAMED_ASIDE, _SURE_ASIDE = range(3)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -61,6 +67,7 @@ class _Lines:
     texts: list[str] = field(default_factory=list)
     lengths: list[int] = field(default_factory=list)
     articles: list[int] = field(default_factory=list)
+    wrapped: set[int] = field(default_factory=set)  # articles in an element named like an aside
 
     def add(self, text: str, length: int, article: int) -> None:
         self.texts.append(text)
@@ -72,20 +79,22 @@ class _Lines:
             self.add("", 0, 0)
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", "".join(filter(None, m.groups())).lower())}
+def _aside(name: str, attributes: str, in_article: bool) -> int:
+    """Whether an element stands beside the article."""
+    values = (_MODIFIER.sub("", "".join(filter(None, m.groups())).lower()) for m in _NAMES.finditer(attributes))
+    names = {w for value in values for w in re.split(r"[^a-z0-9]+", value)}
     if name in _ARTICLE or name in ("body", "html"):
-        return bool(names & {"comment", "comments"}) and name == "article"
-    if name in _ASIDE or names & _ASIDE_NAMES:
-        return True
-    return not in_article and (name == "header" or bool(names & _HEADER_NAMES))
+        return _SURE_ASIDE if names & {"comment", "comments"} and name == "article" else _INSIDE
+    if name in _ASIDE or names & _COMMENT_NAMES or name == "header" and not in_article:
+        return _SURE_ASIDE
+    return _NAMED_ASIDE if names & _ASIDE_NAMES or not in_article and names & _HEADER_NAMES else _INSIDE
 
 
 def _lines(page: str) -> _Lines:
     """Strip the markup of a page."""
     lines, parts = _Lines(), []
-    open_elements: list[tuple[str, bool, int]] = []  # name, inside an aside, article
-    aside, article, articles, link_chars, in_link, at = False, 0, 0, 0, False, 0
+    open_elements: list[tuple[str, int, int]] = []  # name, inside an aside, article
+    aside, article, articles, link_chars, in_link, at = _INSIDE, 0, 0, 0, False, 0
 
     def end_line() -> None:
         nonlocal link_chars
@@ -113,7 +122,7 @@ def _lines(page: str) -> _Lines:
             continue
         if name == "a":
             in_link = not closing
-        if name in _INLINE and not (not closing and _NAMES.search(tag[3]) and _is_aside(name, tag[3], article > 0)):
+        if name in _INLINE and not (not closing and _NAMES.search(tag[3]) and _aside(name, tag[3], article > 0)):
             if not closing or all(name != o[0] for o in open_elements[-3:]):
                 continue
         end_line()
@@ -128,10 +137,14 @@ def _lines(page: str) -> _Lines:
                     break
         else:
             open_elements.append((name, aside, article))
-            aside = aside or _is_aside(name, tag[3], article > 0)
-            if name in _ARTICLE and not article and not aside:
+            kind = _aside(name, tag[3], article > 0)
+            if name in _ARTICLE and not article and not kind and aside != _SURE_ASIDE:
                 articles += 1
                 article = articles
+                if aside:
+                    lines.wrapped.add(article)
+                aside = _INSIDE
+            aside = max(aside, kind)
         if before != (aside, article):
             lines.gap()
     end_line()
@@ -150,11 +163,22 @@ def main_text(page: str | None) -> str:
         stretches.append((int(inside[0]), int(inside[-1]) + 1, int(lengths[surge:dive].sum())))
     if not stretches:
         return ""
-    first, _, most = max(stretches, key=lambda s: (lines.articles[s[0]] > 0, s[2]))
+    totals = Counter()
+    for first, _, length in stretches:
+        totals[lines.articles[first]] += length
+
+    def rank(stretch: tuple[int, int, int]) -> tuple[bool, int, int]:
+        # A wrapped article may be a teaser, so it has to hold more than the text outside articles.
+        article = lines.articles[stretch[0]]
+        sure = article > 0 and article not in lines.wrapped
+        return sure, 0 if sure else totals[article], stretch[2]
+
+    first, _, most = max(stretches, key=rank)
     article = lines.articles[first]
     if article:
         kept = [(a, b) for a, b, _ in stretches if lines.articles[a] == article]
     else:
+        stretches = [s for s in stretches if not lines.articles[s[0]]]
         main = [i for i, s in enumerate(stretches) if s[2] >= min(MIN_STRETCH_CHARS, most)]
         kept = [(a, b) for a, b, _ in stretches[main[0] : main[-1] + 1]]
     return " ".join(text for a, b in kept for text in lines.texts[a:b] if text)

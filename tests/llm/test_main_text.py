@@ -23,6 +23,18 @@ PAGES = {
     ),
     "comment articles": (f"<main><p>{LONG}</p></main><article class='comment'>{LONG} {LONG}</article>", LONG),
     "words across inline tags": (f"<article>a<b>b</b>c <i>d</i>\n\te&lt;f 1 < 2 {LONG}<!-- x > y --></article>", f"abc d e<f 1 < 2 {LONG}"),
+    "article in a layout wrapper": (
+        f"<div class='content sidebar-right'><article><p>{LONG}</p><div class='ad'>Buy</div><p>End</p></article><div class='sidebar'>{LONG}</div></div>",
+        f"{LONG} End",
+    ),
+    "names of what a page has or lacks": (
+        f"<div class='content no-sidebar'><div class='page--has-left-sidebar'><p>{LONG}</p></div></div><div class='no-print ad'>{LONG}</div>", LONG,
+    ),
+    "teasers and comments in articles": (
+        f"<div><p>{LONG} {LONG}</p></div><div class='related'><article>{LONG}</article></div><div id='comments'><article>{LONG * 3}</article></div>",
+        f"{LONG} {LONG}",
+    ),
+    "teaser inside the article": (f"<article>{LONG}<div class='related'><article>{LONG * 2}</article></div>End</article>", f"{LONG} End"),
     "cut off": (f"<article><p>{LONG}</p><p>tail</p><div class='x", f"{LONG} tail"),
     "no markup": ("just\n text", "just text"),
     "empty article": ("<nav>Menu</nav><article></article>", ""),
