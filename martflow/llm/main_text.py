@@ -32,8 +32,9 @@ _TAG = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+|[^>]*)(?:>|\Z)""",
     re.S,
 )
-# Elements without text for readers; what they hold is skipped.
-_SKIPPED = {"script", "style", "noscript", "template", "svg", "head", "title", "iframe", "select", "button", "textarea", "object"}
+# Elements without text for readers; what they hold is skipped.  A head holds only such elements, so it is not
+# skipped itself: its end tag may be missing.
+_SKIPPED = {"script", "style", "noscript", "template", "svg", "title", "iframe", "select", "button", "textarea", "object"}
 # Elements that do not start a new line.
 _INLINE = set("a abbr b bdi bdo big cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())

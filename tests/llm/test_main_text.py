@@ -35,6 +35,8 @@ PAGES = {
         f"{LONG} {LONG}",
     ),
     "teaser inside the article": (f"<article>{LONG}<div class='related'><article>{LONG * 2}</article></div>End</article>", f"{LONG} End"),
+    "head without an end": (f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style><body><p>{LONG}</p></body></html>", LONG),
+    "head without an end or a body": (f"<head><title>T</title><link rel=icon href=x><article><p>{LONG}</article>", LONG),
     "cut off": (f"<article><p>{LONG}</p><p>tail</p><div class='x", f"{LONG} tail"),
     "no markup": ("just\n text", "just text"),
     "empty article": ("<nav>Menu</nav><article></article>", ""),
