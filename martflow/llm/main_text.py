@@ -5,7 +5,8 @@ adverts and the like, known by their elements and names, give empty ones.
 Text lengths are summed over a window that slides along the lines.  Where the
 sum surges from nothing a stretch of text begins, and where it dives to
 nothing the stretch ends.  All text between the points of the main stretches
-is kept, short lines included.
+is kept, short lines included, and so are short stretches before and after them
+in the same container, such as a heading above a share bar.
 """
 
 from __future__ import annotations
@@ -68,6 +69,7 @@ class _Lines:
     texts: list[str] = field(default_factory=list)
     lengths: list[int] = field(default_factory=list)
     articles: list[int] = field(default_factory=list)
+    elements: list[list[int]] = field(default_factory=list)  # first line and end of each, outer ones first
     wrapped: set[int] = field(default_factory=set)  # articles in an element named like an aside
 
     def add(self, text: str, length: int, article: int) -> None:
@@ -94,7 +96,7 @@ def _aside(name: str, attributes: str, in_article: bool) -> int:
 def _lines(page: str) -> _Lines:
     """Strip the markup of a page."""
     lines, parts = _Lines(), []
-    open_elements: list[tuple[str, int, int]] = []  # name, inside an aside, article
+    open_elements: list[tuple[str, int, int, list[int]]] = []  # name, inside an aside, article, lines
     aside, article, articles, link_chars, in_link, at = _INSIDE, 0, 0, 0, False, 0
 
     def end_line() -> None:
@@ -133,11 +135,16 @@ def _lines(page: str) -> _Lines:
         if closing:
             for i in range(len(open_elements) - 1, -1, -1):
                 if open_elements[i][0] == name:
-                    _, aside, article = open_elements[i]
+                    _, aside, article, _ = open_elements[i]
+                    for *_, held in open_elements[i:]:
+                        held[1] = len(lines.texts)
                     del open_elements[i:]
                     break
         else:
-            open_elements.append((name, aside, article))
+            held = [len(lines.texts), len(page)]
+            open_elements.append((name, aside, article, held))
+            if name not in ("html", "body"):
+                lines.elements.append(held)
             kind = _aside(name, tag[3], article > 0)
             if name in _ARTICLE and not article and not kind and aside != _SURE_ASIDE:
                 articles += 1
@@ -152,6 +159,22 @@ def _lines(page: str) -> _Lines:
     return lines
 
 
+def _container(lines: _Lines, first: int, end: int) -> tuple[int, int]:
+    """Lines of the innermost element that holds the given ones and more text.
+
+    The page itself counts only for text directly in it or in an element of one line.
+    """
+    texts = np.cumsum([0] + [length > 0 for length in lines.lengths])
+    held = 0
+    for a, b in reversed(lines.elements):
+        b = min(b, len(lines.texts))
+        if a <= first and end <= b:
+            held = held or int(texts[b] - texts[a])
+            if texts[b] - texts[a] > texts[end] - texts[first]:
+                return a, b
+    return (first, end) if held > 1 else (0, len(lines.texts))
+
+
 def main_text(page: str | None) -> str:
     """The main text of one page, its lines joined by spaces; empty if it has none."""
     lines = _lines(page or "")
@@ -181,7 +204,14 @@ def main_text(page: str | None) -> str:
     else:
         stretches = [s for s in stretches if not lines.articles[s[0]]]
         main = [i for i, s in enumerate(stretches) if s[2] >= min(MIN_STRETCH_CHARS, most)]
-        kept = [(a, b) for a, b, _ in stretches[main[0] : main[-1] + 1]]
+        before, _ = _container(lines, *stretches[main[0]][:2])
+        _, after = _container(lines, *stretches[main[-1]][:2])
+        kept = [
+            (a, b)
+            for i, (a, b, length) in enumerate(stretches)
+            if main[0] <= i <= main[-1]
+            or before <= a and b <= after and 2 * length >= sum(map(len, lines.texts[a:b]))
+        ]
     return " ".join(text for a, b in kept for text in lines.texts[a:b] if text)
 
 

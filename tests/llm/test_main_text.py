@@ -37,6 +37,20 @@ PAGES = {
     "teaser inside the article": (f"<article>{LONG}<div class='related'><article>{LONG * 2}</article></div>End</article>", f"{LONG} End"),
     "head without an end": (f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style><body><p>{LONG}</p></body></html>", LONG),
     "head without an end or a body": (f"<head><title>T</title><link rel=icon href=x><article><p>{LONG}</article>", LONG),
+    "short ends beside bars": (
+        f"<div>Slogan</div><div class='ad'>Buy</div><div class='body'><h1>Title</h1><div class='share'>Share</div><p>{LONG}</p><p>{LONG}</p>"
+        f"<div class='ad'>Buy</div><p>The end.</p><div class='ad'>Buy</div><p><a>One</a> | <a>Two</a></p></div><div class='ad'>Buy</div><div>Imprint</div>",
+        f"Title {LONG} {LONG} The end.",
+    ),
+    "short ends around a text element": (
+        f"<body><div id='post'><div><h1>Title</h1></div><div class='share'>Share</div><div><p>{LONG}</p><p>{LONG}</p></div><div class='ad'>Buy</div>The end.</div>",
+        f"Title {LONG} {LONG} The end.",
+    ),
+    "short ends in the body": (
+        f"<body><h1>Title</h1><div class='share'>Share</div><p>{LONG}</p><p>{LONG}</p><div class='ad'>Buy</div><p>The end.</p></body>",
+        f"Title {LONG} {LONG} The end.",
+    ),
+    "short texts only": ("<div><h1>Title</h1><div class='share'>Share</div><p>A short text.</p></div>", "Title A short text."),
     "cut off": (f"<article><p>{LONG}</p><p>tail</p><div class='x", f"{LONG} tail"),
     "no markup": ("just\n text", "just text"),
     "empty article": ("<nav>Menu</nav><article></article>", ""),
