@@ -12,6 +12,8 @@ files are ``,``-separated with 18 fields bound by position.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,22 +60,24 @@ def _file_name(path: Column) -> Column:
     return F.when(folder_name != F.lit(""), folder_name).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
 
 
-def number_lines(files: DataFrame) -> DataFrame:
-    """source_file, line_no, line from whole files given as (path, value)."""
-    text = F.regexp_replace(F.col("value"), "\n$", "")
-    lines = files.select(
-        _file_name(F.col("path")).alias("source_file"),
-        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
-    )
-    return lines.select(
-        "source_file",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
-    )
+def read_delivered_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """source_file, line_no, line for every line of the given files.
+
+    Paths are taken literally, also with characters that stand for patterns.
+    Only a line feed ends a line; a carriage return before it is left out.
+    """
+    literal = [re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in paths]
+    lines = _numbered(spark.read.text(literal, lineSep="\n", recursiveFileLookup=True))
+    return lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
 
 
 def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """source_file, line_no, line for every line of the files under ``folder``.
+    """source_file, line_no, line for every line of the files under ``folder``."""
+    return _numbered(spark.read.text(folder, recursiveFileLookup=True))
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """source_file, line_no, line from text files as Spark reads them.
 
     Files are read as ordinary splittable text, so a large file is read by
     many tasks.  A line belongs to the split it starts in and splits read
@@ -81,7 +85,7 @@ def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     counts of the earlier splits of the same file (one small row per split)
     are added, and the result is the 1-based line number in the file.
     """
-    raw = spark.read.text(folder, recursiveFileLookup=True).select(
+    raw = text.select(
         F.input_file_name().alias("path"),
         F.input_file_block_start().alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),

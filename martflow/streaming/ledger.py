@@ -199,15 +199,19 @@ def stream_operation_files(
 ) -> DataFrame:
     """Parse posting files as they land; append valid lines once, quarantine the rest.
 
-    Each file is read whole (its lines are numbered from 1) and parsed with the
-    batch parser.  Valid rows go to ``appended`` and invalid lines to
+    The stream carries only the files' names.  Each micro-batch reads its files
+    as splittable text, so a file can be of any size, with its lines numbered
+    from 1, and parses them with the batch parser.  Valid rows go to ``appended`` and invalid lines to
     ``quarantine``, both written per batch id.  Returns the appended rows.
     """
     root = state_root.rstrip("/")
     appended, quarantine = f"{root}/appended", f"{root}/quarantine"
 
     def process(files: DataFrame, batch_id: int) -> None:
-        parsed = delivered.parse_operation_lines(delivered.number_lines(files)).persist()
+        paths = [row.path for row in files.collect()]
+        if not paths:
+            return
+        parsed = delivered.parse_operation_lines(delivered.read_delivered_files(spark, paths)).persist()
         try:
             write_batch(delivered.valid_operations(parsed), appended, batch_id)
             write_batch(delivered.rejected_operations(parsed), quarantine, batch_id)
@@ -215,9 +219,12 @@ def stream_operation_files(
             parsed.unpersist()
 
     stream = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        .text(landing, wholetext=True, recursiveFileLookup=True)
-        .select(F.input_file_name().alias("path"), "value")
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .load(landing)
+        .select("path")
     )
     query = (
         stream.writeStream.foreachBatch(process)

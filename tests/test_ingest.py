@@ -3,6 +3,7 @@ from compare import assert_matches_duckdb, assert_same_bag
 
 from martflow.plans import ingest
 from martflow.sources import delivered
+from martflow.streaming.ledger import stored_quarantine, stream_operation_files
 
 
 def test_bank_ingest_counts_and_round_trip(spark, root, scratch):
@@ -117,3 +118,37 @@ def test_line_numbers_across_many_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_landed_files_are_read_in_splits(spark, scratch):
+    import os
+
+    # Made-up posting files, one with pattern characters in its name, read in small splits and never as one value.
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    names = ["big.csv", "part [1] {a} 50%.csv"]
+    for name in names:
+        os.makedirs(os.path.join(landing, name + ".d"))
+        with open(os.path.join(landing, name + ".d", name), "w", newline="") as f:
+            f.write("".join(f"{i};{i + 1};2020-11-01;{i}.5;{'RUB' if i % 100 else ''};a\rb {i}\r\n" for i in range(1, 2001)))
+    conf = {
+        "spark.sql.files.maxPartitionBytes": "4096",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.sources.binaryFile.maxLength": "1000",
+    }
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        rows = stream_operation_files(spark, landing, state).collect()
+        rejected = stored_quarantine(spark, state).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    files = {row.source_file for row in rows}
+    assert len(files) == 2 and "big.csv" in files
+    assert sorted((r.source_file, r.line_no, r.AccountDB, r.Comment) for r in rows) == sorted(
+        (name, i, i, f"a\rb {i}") for name in files for i in range(1, 2001) if i % 100
+    )
+    assert sorted((r.source_file, r.line_no) for r in rejected) == sorted((name, i) for name in files for i in range(100, 2001, 100))
+    for batch in os.listdir(os.path.join(state, "appended")):
+        assert sum(f.endswith(".parquet") for f in os.listdir(os.path.join(state, "appended", batch))) > 1
