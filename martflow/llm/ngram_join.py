@@ -86,15 +86,25 @@ def jaccard_groups(
 
 
 def one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``documents`` with the smallest id of their near-duplicate group.
+    """One row of ``documents`` from each near-duplicate group, with the smallest id.
 
     A text without words is a group of its own.  Rows equal in id and text are
-    the same document and stay or go together.
+    the same document, of which any one row stays.
     """
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
     groups = jaccard_groups(documents.select(key.alias("key"), F.col(text_column).alias("text")), "key")
-    first = groups.where(F.col("key").eqNullSafe(F.col("component_id"))).select(F.col("key").alias("first_key"))
-    return documents.join(first.distinct(), key.eqNullSafe(F.col("first_key")), "left_semi")
+    first = groups.where(F.col("key").eqNullSafe(F.col("component_id"))).groupBy(F.col("key").alias("first_key"))
+    first = first.agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+
+    def kept(keys: DataFrame) -> DataFrame:
+        return documents.join(keys, key.eqNullSafe(F.col("first_key")), "left_semi")
+
+    once, several = first.where(F.col("rows") == 1), first.where(F.col("rows") > 1)
+    if several.isEmpty():
+        return kept(once)
+    # Only documents that are there several times are moved to leave out the others.
+    repeated = kept(several).withColumn("_document_key", key).dropDuplicates(["_document_key"]).drop("_document_key")
+    return kept(once).unionByName(repeated)
 
 
 def _each_text(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:

@@ -85,3 +85,12 @@ def test_one_of_each_group_keeps_whole_rows(documents_of):
     kept = one_of_each_group(documents_of(rows, "doc_id long, text string, id string"))
     assert kept.columns == ["doc_id", "text", "id"]
     assert sorted(r.id for r in kept.collect()) == ["b", "c", "d", "e", "f"]
+
+
+def test_one_of_each_group_keeps_one_of_equal_rows(documents_of):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text), (2, text + " more"), (3, "alone"), (None, "no id"), (None, "no id"), (None, "no id either"), (4, ""), (5, None)]
+    kept = one_of_each_group(documents_of(rows + rows))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, text), (3, "alone"), (None, "no id"), (None, "no id either"), (4, ""), (5, None)], key=str
+    )
