@@ -21,8 +21,8 @@ from martflow.functions.trips import TRIP_COLUMNS
 
 OPERATION_HEADER = "AccountDB;AccountCR;DateOp;Amount;Currency;Comment"
 OPERATION_FIELDS = ["AccountDB", "AccountCR", "DateOp", "Amount", "Currency", "Comment"]
-# Stands for a separator outside quotes while a line is split.
-FIELD_MARK = "\x01"
+# Stands for a separator outside quotes while a line is split; no line holds a line feed.
+FIELD_MARK = "\n"
 INTEGER = r"^[+-]?[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DOTTED_DATE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
@@ -55,7 +55,11 @@ TRIP_TYPES = {
 
 def _file_name(path: Column) -> Column:
     """The file's name: the last path segment, or the value of a
-    ``source_file=<name>`` folder holding the file."""
+    ``source_file=<name>`` folder holding the file.
+
+    Spark reports paths as URLs, so the name is decoded; a plus stands for itself.
+    """
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     folder_name = F.regexp_extract(path, r"source_file=([^/]+)/[^/]+$", 1)
     return F.when(folder_name != F.lit(""), folder_name).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
 

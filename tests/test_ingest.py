@@ -152,3 +152,17 @@ def test_landed_files_are_read_in_splits(spark, scratch):
     assert sorted((r.source_file, r.line_no) for r in rejected) == sorted((name, i) for name in files for i in range(100, 2001, 100))
     for batch in os.listdir(os.path.join(state, "appended")):
         assert sum(f.endswith(".parquet") for f in os.listdir(os.path.join(state, "appended", batch))) > 1
+
+
+def test_file_names_and_comments_keep_every_character(spark, scratch):
+    import os
+
+    # Made-up delivered files.
+    names = ["выписка 1.csv", "a+b 100%.csv"]
+    for name in names:
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("1;2;2020-11-01;5,00;RUB;mark \x01 \"inside;\" text\n")
+    lines = delivered.read_delivered_lines(spark, scratch)
+    parsed = delivered.parse_operation_lines(lines).orderBy("source_file").collect()
+    assert [r.source_file for r in parsed] == sorted(names, key=str.encode)
+    assert [(r.Reason, r.Comment) for r in parsed] == [(None, 'mark \x01 "inside;" text')] * 2
