@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martflow.llm import fingerprints
 from martflow.sources import tables
 
 # The split pattern published with the rank files.
@@ -32,6 +33,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 QUERY_WORDS = 50_000
+# Larger batches share more repeated words; smaller ones need less memory.
+BATCH_BYTES = 1 << 24
 
 MERGE_WORDS = """
 WITH RECURSIVE parts(step, word, tokens) AS (
@@ -96,7 +99,7 @@ def encode(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary_of(shared.value)
-        for batch in batches:
+        for batch in fingerprints.small_batches(batches, "text", BATCH_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), vocabulary.encode(batch.column(1))], names=[id_column, "tokens"]
             )
@@ -117,7 +120,7 @@ def decode(
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary_of(shared.value)
-        for batch in batches:
+        for batch in fingerprints.small_batches(batches, tokens_column, BATCH_BYTES):
             contents = vocabulary.decode(batch.column(1))
             yield pa.RecordBatch.from_arrays([*batch.columns, contents], names=[id_column, tokens_column, "content"])
 

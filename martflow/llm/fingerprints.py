@@ -68,11 +68,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content, bounds - first
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BATCH_BYTES`` of text, or of one row."""
+def small_batches(
+    batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` of text, or of one row.
+
+    The column may also hold lists of 32-bit numbers.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
-        group = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
+        values = batch.column(column)
+        if pa.types.is_list(values.type):
+            sizes = pc.fill_null(pc.list_value_length(values), 0).to_numpy().astype(np.int64) * 4
+        else:
+            sizes = pc.fill_null(pc.binary_length(values), 0).to_numpy()
+        group = np.cumsum(sizes, dtype=np.int64) // (most_bytes or BATCH_BYTES)
         cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martflow.llm import fingerprints
 from martflow.sources import tables
 
 MAX_TRAINING_TEXTS = 10_000
@@ -57,9 +58,7 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
 def without_toxic(spark: SparkSession, root: str, documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that a model trained on the labelled ones does not reject."""
     model = train(_labelled(spark, root, tables.read_table(spark, root, "documents")))
-    key = F.xxhash64("text")
-    toxic = score(documents.select(key.alias("toxic_key"), "text"), model, "toxic_key").where("score >= 0.5")
-    return documents.join(toxic.select("toxic_key").distinct(), key == F.col("toxic_key"), "left_anti")
+    return keep_mild(documents, model)
 
 
 def _held_out() -> Column:
@@ -67,8 +66,11 @@ def _held_out() -> Column:
 
 
 def _labelled(spark: SparkSession, root: str, documents: DataFrame) -> DataFrame:
+    """Texts and labels for training: which ones is decided before any text is read."""
     labels = tables.read_table(spark, root, "labels").where(F.col("toxic").isNotNull() & ~_held_out())
-    return documents.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    known = labels.select("doc_id", F.col("toxic").alias("label")).join(documents.select("doc_id"), "doc_id")
+    chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(MAX_TRAINING_TEXTS)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 @dataclass(frozen=True)
@@ -116,9 +118,14 @@ class _Kernel:
         code, owner = pairs // self.count, pairs % self.count
         self.owner, self.weight = owner, total / np.bincount(owner, total**2, self.count)[owner]
         self.first = np.searchsorted(code, np.arange(_CODES**3 + 1)).astype(np.int32)
+        self.sizes = np.array([len(word) for word in landmarks])
 
     def similarities(self, words: list[str]) -> np.ndarray:
-        """One row per word, one column per landmark: the kernel over the landmark's with itself, 1 at most."""
+        """One row per word, one column per landmark: the kernel over the landmark's with itself, 1 at most.
+
+        A long string holds many triples by chance, so words over twice as
+        long as the landmark count less in proportion.
+        """
         total = np.zeros(len(words) * self.count)
         for word, code, weight in _triples(words):
             first = self.first[code]
@@ -128,7 +135,8 @@ class _Kernel:
             entry = np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
             cell = np.repeat(word[some] * self.count, size) + self.owner[entry]
             total += np.bincount(cell, self.weight[entry] * weight, len(total))
-        return np.minimum(total, 1.0).astype(np.float32).reshape(len(words), self.count)
+        excess = np.maximum(1, np.array([len(word) for word in words])[:, None] / (2 * self.sizes))
+        return (np.minimum(total, 1.0).reshape(len(words), self.count) / excess).astype(np.float32)
 
 
 def _join_spelled(text: str) -> str:
@@ -287,13 +295,30 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        kernel = _Kernel(known.landmarks) if known.landmarks else None
-        for batch in batches:
-            value = np.full(batch.num_rows, known.bias)
-            if kernel:
-                value += _features(batch.column(1), kernel) @ known.weights
-            probability = 1 / (1 + np.exp(-np.clip(value, -30, 30)))
+        for batch, probability in _scored(batches, "text", shared.value):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(probability)], names=[id_column, "score"])
 
     return texts.mapInArrow(scores, T.StructType([texts.schema[0], T.StructField("score", T.DoubleType())]))
+
+
+def keep_mild(documents: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
+    """The rows whose text scores below 0.5, with all their columns, in the pass that scores them."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, probability in _scored(batches, text_column, shared.value):
+            yield batch.filter(pa.array(probability < 0.5))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
+def _scored(
+    batches: Iterator[pa.RecordBatch], text_column: str, model: Model
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The rows in batches of bounded size, with the score of each."""
+    kernel = _Kernel(model.landmarks) if model.landmarks else None
+    for batch in fingerprints.small_batches(batches, text_column):
+        value = np.full(batch.num_rows, model.bias)
+        if kernel:
+            value += _features(batch.column(text_column), kernel) @ model.weights
+        yield batch, 1 / (1 + np.exp(-np.clip(value, -30, 30)))

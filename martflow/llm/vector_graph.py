@@ -28,7 +28,7 @@ from martflow.session import checkpoint_root
 from martflow.sources import tables
 
 SIMILARITY = 0.98
-SHARD_VECTORS = 2000  # per pivot
+SHARD_VECTORS = 500  # per pivot
 MAX_PIVOTS = 16_384  # of all labels together; they are broadcast
 PART_VECTORS = 50_000  # larger shards are split, and all pairs of parts searched
 PIVOT_SIMILARITY = 0.8  # closer ones would part near copies

@@ -31,6 +31,19 @@ def test_odd_spellings_and_odd_rows(spark, documents_of):
     got = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
     assert [got[i] >= 0.5 for i in range(len(texts))] == [False, True, True, True, True, False, False, False]
     assert toxicity.score(documents_of([]), model).count() == 0
+    kept = {(r.doc_id, r.score) for r in toxicity.keep_mild(docs, model).collect()}
+    assert kept == {(i, "") for i in range(len(texts)) if got[i] < 0.5}
+
+
+def test_long_random_strings_are_not_toxic(documents_of):
+    rng = random.Random(2)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"
+    mild = ["".join(rng.choices(letters[:26], k=rng.randrange(3, 9))) for _ in range(300)]
+    rows = [(" ".join(rng.choices(mild, k=30) + ["dumbhead", "nitwit"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
+    model = toxicity.train(documents_of(rows, "text string, label int"))
+    # Made-up strings like embedded binary data.
+    docs = documents_of([(n, "".join(rng.choices(letters, k=n))) for n in (1_000, 1_500, 5_000, 20_000)])
+    assert all(r.score < 0.5 for r in toxicity.score(docs, model).collect())
 
 
 def test_training_without_both_labels(documents_of):
