@@ -34,7 +34,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 QUERY_WORDS = 50_000
 # Larger batches share more repeated words; smaller ones need less memory.
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 12 << 20
 
 MERGE_WORDS = """
 WITH RECURSIVE parts(step, word, tokens) AS (
@@ -70,7 +70,7 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     by commas) and ``decoded_sha256``.
     """
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = decode(encode(tables.read_table(spark, root, "documents"), ranks), ranks)
+    decoded = round_trip(tables.read_table(spark, root, "documents"), ranks)
     return decoded.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
@@ -127,6 +127,25 @@ def decode(
     return rows.mapInArrow(decoded, T.StructType([*rows.schema, T.StructField("content", T.BinaryType())]))
 
 
+def round_trip(
+    documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """What ``decode`` returns for the result of ``encode``, in one pass with one set of workers."""
+    texts = documents.select(F.col(id_column), F.col(text_column).alias("text"))
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary_of(shared.value)
+        for batch in fingerprints.small_batches(batches, "text", BATCH_BYTES):
+            tokens = vocabulary.encode(batch.column(1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), tokens, vocabulary.decode(tokens)], names=[id_column, "tokens", "content"]
+            )
+
+    found = [T.StructField("tokens", T.ArrayType(T.IntegerType())), T.StructField("content", T.BinaryType())]
+    return texts.mapInArrow(both, T.StructType([texts.schema[0], *found]))
+
+
 def _counts(bounds: np.ndarray) -> np.ndarray:
     return bounds[1:] - bounds[:-1]
 
@@ -143,6 +162,9 @@ class _Vocabulary:
             self.begins_word[rank] = token[:1].isspace()
             self.known[rank] = True
         self.ranks = ranks
+        # Words of the last batch; most occur in the next one too.
+        self.last_words: dict[str, int] = {}
+        self.last_tokens = pa.array([], pa.large_list(pa.int32()))
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         merges = [
             (ranks[token[:k]] << 32 | ranks[token[k:]], rank)
@@ -177,7 +199,16 @@ class _Vocabulary:
             results += self.db.sql(query).to_arrow_table().column(1).chunks
         return results
 
-    def _encode_words(self, words: list[str]) -> pa.LargeListArray:
+    def _encode_words(self, words: dict[str, int]) -> pa.LargeListArray:
+        """The token ids of distinct words, numbered from 0 in order."""
+        known = np.array([self.last_words.get(word, -1) for word in words], np.int64)
+        new = self._encode_new_words([word for word, place in zip(words, known.tolist()) if place < 0])
+        known[known < 0] = len(self.last_tokens) + np.arange(len(new))
+        self.last_tokens = pa.concat_arrays([self.last_tokens, new]).take(pa.array(known))
+        self.last_words = words
+        return self.last_tokens
+
+    def _encode_new_words(self, words: list[str]) -> pa.LargeListArray:
         """The token ids of distinct words; a word that is itself a token stays whole."""
         contents = [w.encode() for w in words]
         whole = np.array([self.ranks.get(c, -1) for c in contents], np.int32)
@@ -221,7 +252,7 @@ class _Vocabulary:
             sizes.append(len(found))
             of_piece += [words.setdefault(w, len(words)) for w in found]
 
-        per_word = self._encode_words(list(words)).take(pa.array(of_piece, pa.int64()))
+        per_word = self._encode_words(words).take(pa.array(of_piece, pa.int64()))
         bounds = per_word.offsets.to_numpy()[np.cumsum([0, *sizes])]
         per_piece = pa.LargeListArray.from_arrays(bounds, per_word.values)
         index = plain.indices.to_numpy().astype(np.int64)

@@ -34,6 +34,8 @@ MAX_SPAN = 5
 LEAST_SIMILARITY = 0.6
 MOST_ALIKE = 0.9
 WORDS_AT_ONCE = 200_000
+COMPARED_AT_ONCE = 5_000
+BATCH_BYTES = 12 << 20
 
 _CODES = 64
 _START, _END = "\x1e", "\x1f"
@@ -163,8 +165,8 @@ def _features(texts: pa.Array, kernel: _Kernel) -> np.ndarray:
     distinct, places, starts = _text_words(texts)
     near, known = np.zeros(len(distinct), np.int64), [np.zeros((1, kernel.count), np.float32)]
     count = 1
-    for at in range(0, len(distinct), WORDS_AT_ONCE // 10):
-        found = kernel.similarities([_marked(w) for w in distinct[at : at + WORDS_AT_ONCE // 10].to_pylist()])
+    for at in range(0, len(distinct), COMPARED_AT_ONCE):
+        found = kernel.similarities([_marked(w) for w in distinct[at : at + COMPARED_AT_ONCE].to_pylist()])
         rows = np.flatnonzero(found.max(axis=1) >= LEAST_SIMILARITY)
         near[at + rows] = count + np.arange(len(rows))
         known.append(found[rows])
@@ -317,7 +319,7 @@ def _scored(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The rows in batches of bounded size, with the score of each."""
     kernel = _Kernel(model.landmarks) if model.landmarks else None
-    for batch in fingerprints.small_batches(batches, text_column):
+    for batch in fingerprints.small_batches(batches, text_column, BATCH_BYTES):
         value = np.full(batch.num_rows, model.bias)
         if kernel:
             value += _features(batch.column(text_column), kernel) @ model.weights
