@@ -103,6 +103,7 @@ def encode(
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), vocabulary.encode(batch.column(1))], names=[id_column, "tokens"]
             )
+        vocabulary.forget()
 
     return texts.mapInArrow(encoded, T.StructType([texts.schema[0], T.StructField("tokens", T.ArrayType(T.IntegerType()))]))
 
@@ -141,6 +142,7 @@ def round_trip(
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), tokens, vocabulary.decode(tokens)], names=[id_column, "tokens", "content"]
             )
+        vocabulary.forget()
 
     found = [T.StructField("tokens", T.ArrayType(T.IntegerType())), T.StructField("content", T.BinaryType())]
     return texts.mapInArrow(both, T.StructType([texts.schema[0], *found]))
@@ -162,10 +164,9 @@ class _Vocabulary:
             self.begins_word[rank] = token[:1].isspace()
             self.known[rank] = True
         self.ranks = ranks
-        # Words of the last batch; most occur in the next one too.
-        self.last_words: dict[str, int] = {}
-        self.last_tokens = pa.array([], pa.large_list(pa.int32()))
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        # Words of the last batch are kept, as most occur in the next one too.
+        self.forget()
         merges = [
             (ranks[token[:k]] << 32 | ranks[token[k:]], rank)
             for token, rank in ranks.items()
@@ -176,6 +177,14 @@ class _Vocabulary:
         self._load("merges", {"pair": pa.array(pairs, pa.int64()), "merged": pa.array(merged, pa.int32())})
         self._load("vocabulary", {"token": pa.array(ranks.values(), pa.int32()), "bytes": [t.hex() for t in ranks]})
 
+    def forget(self) -> None:
+        """Give back what the last batch took; Spark keeps idle workers for later stages."""
+        self.last_words: dict[str, int] = {}
+        self.last_tokens = pa.array([], pa.large_list(pa.int32()))
+        for view in ("words", "letters"):
+            self.db.unregister(view)
+        pa.default_memory_pool().release_unused()
+
     def _load(self, name: str, columns: dict) -> None:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")

@@ -137,8 +137,11 @@ class _Kernel:
             entry = np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
             cell = np.repeat(word[some] * self.count, size) + self.owner[entry]
             total += np.bincount(cell, self.weight[entry] * weight, len(total))
-        excess = np.maximum(1, np.array([len(word) for word in words])[:, None] / (2 * self.sizes))
-        return (np.minimum(total, 1.0).reshape(len(words), self.count) / excess).astype(np.float32)
+        alike = np.minimum(total, 1.0, out=total).astype(np.float32).reshape(len(words), self.count)
+        sizes = np.array([len(word) for word in words])
+        long = np.flatnonzero(sizes > 2 * self.sizes.min())
+        alike[long] /= np.maximum(1, sizes[long, None] / (2 * self.sizes))
+        return alike
 
 
 def _join_spelled(text: str) -> str:
