@@ -15,6 +15,7 @@ import datetime as dt
 import time
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.functions.calendar import as_date
@@ -192,10 +193,15 @@ def corporate_payments_sql(
     out = (out_root or output_folder(spark, "marts_sql")).rstrip("/")
     marts = marts_via_sql(spark, root, start, end, individual_codes)
     rows = []
-    for name in MART_NAMES:
-        began = time.perf_counter()
-        marts[name].write.mode("overwrite").parquet(f"{out}/{name}")
-        rows.append((name, round(time.perf_counter() - began, 3)))
+    # The first mart's time includes the fact, which the others read from the cache.
+    fact = spark.table("AccountDayFact").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name in MART_NAMES:
+            began = time.perf_counter()
+            marts[name].write.mode("overwrite").parquet(f"{out}/{name}")
+            rows.append((name, round(time.perf_counter() - began, 3)))
+    finally:
+        fact.unpersist()
     spark.createDataFrame(rows, TIMINGS).coalesce(1).write.mode("overwrite").parquet(f"{out}/timings")
     stored = spark.read.parquet(f"{out}/{PAYMENTS}")
     return stored.select(*marts[PAYMENTS].columns)
