@@ -183,7 +183,7 @@ class _Vocabulary:
         self.last_tokens = pa.array([], pa.large_list(pa.int32()))
         for view in ("words", "letters"):
             self.db.unregister(view)
-        pa.default_memory_pool().release_unused()
+        fingerprints.give_back_memory()
 
     def _load(self, name: str, columns: dict) -> None:
         self.db.register("given", pa.table(columns))

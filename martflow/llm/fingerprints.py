@@ -8,6 +8,7 @@ fingerprints in every task; unequal ones collide with odds of 2**-64 a pair.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,12 +69,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content, bounds - first
 
 
+def give_back_memory() -> None:
+    """Return what was freed to the system: Spark keeps idle workers while later stages need the room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def small_batches(
     batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int | None = None
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``BATCH_BYTES`` of text, or of one row.
 
-    The column may also hold lists of 32-bit numbers.
+    The column may also hold lists of 32-bit numbers.  After each given
+    batch, freed memory goes back to the system.
     """
     for batch in batches:
         values = batch.column(column)
@@ -85,6 +95,8 @@ def small_batches(
         cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+        del batch, values
+        give_back_memory()
 
 
 def _blocks(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
