@@ -34,7 +34,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 QUERY_WORDS = 50_000
 # Larger batches share more repeated words; smaller ones need less memory.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 8 << 20
 
 MERGE_WORDS = """
 WITH RECURSIVE parts(step, word, tokens) AS (
@@ -103,6 +103,7 @@ def encode(
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), vocabulary.encode(batch.column(1))], names=[id_column, "tokens"]
             )
+            fingerprints.give_back_memory()
         vocabulary.forget()
 
     return texts.mapInArrow(encoded, T.StructType([texts.schema[0], T.StructField("tokens", T.ArrayType(T.IntegerType()))]))
@@ -142,6 +143,7 @@ def round_trip(
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), tokens, vocabulary.decode(tokens)], names=[id_column, "tokens", "content"]
             )
+            fingerprints.give_back_memory()
         vocabulary.forget()
 
     found = [T.StructField("tokens", T.ArrayType(T.IntegerType())), T.StructField("content", T.BinaryType())]
