@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,3 +68,61 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
             F.when(is_earlier, F.lit(n)).otherwise(F.col("round")).alias("round"),
         ).checkpoint(eager=True)
     return reached.select("id", "day", "steps")
+
+
+def returning_payments(payments: DataFrame, most: int, days: int, share: Decimal) -> DataFrame:
+    """Payments whose money comes back to the payer within ``most`` payments.
+
+    ``payments``: ``src``, ``dst``, ``day``, ``amount`` (above 0); equal rows
+    are one payment.  Each further payment leaves where the one before arrived,
+    on the same day or later, at most ``days`` after the first, and has from
+    ``share`` (above 0, at most 1) to all of the first's amount.  Returns the
+    first payment's columns with ``steps``, the fewest payments of any such
+    cycle, and ``returned``, the earliest day on which one ends.
+
+    What may follow a payment is limited to a range of days and amounts, so
+    payments are divided into cells of about these sizes.  A vertex with very
+    many payments meets only those in the same cells.  After each step only
+    the earliest arrival of a payment's money at a vertex is followed, since
+    whatever can follow a later one can follow it too.
+    """
+    if not 0 < share <= 1 or most < 2 or days < 0:
+        raise ValueError("most must be 2 or more, days 0 or more, and share above 0 and at most 1")
+    checkpoint_root(payments.sparkSession)
+    size = max(-math.log(share), 0.01)
+    level = F.log(F.col("amount").cast("double")) / size
+    date = F.datediff("day", F.lit(dt.date(1970, 1, 1)))
+    payments = payments.select("src", "dst", "day", "amount").dropna().where("src <> dst").distinct().checkpoint(eager=True)
+    onward = payments.select(
+        F.col("src").alias("from"),
+        F.col("dst").alias("to"),
+        F.col("day").alias("next_day"),
+        F.col("amount").alias("next_amount"),
+        F.floor(level).alias("level"),
+        F.floor(date / (days + 1)).alias("period"),
+    )
+    levels = F.sequence(F.floor(level + math.log(share) / size - 1e-6), F.floor(level + 1e-6))
+    periods = F.sequence(F.floor(date / (days + 1)), F.floor((date + days) / (days + 1)))
+    first = ["src", "dst", "day", "amount"]
+    arrived = payments.select(*first, F.col("dst").alias("at"), F.col("day").alias("since"))
+    cycles = None
+    for steps in range(2, most + 1):
+        cells = arrived.withColumn("level", F.explode(levels)).withColumn("period", F.explode(periods))
+        same_cell = (cells["at"] == onward["from"]) & (cells["level"] == onward["level"]) & (cells["period"] == onward["period"])
+        follows = (
+            F.col("next_day").between(F.col("since"), F.date_add("day", days))
+            & (F.col("next_amount") <= F.col("amount"))
+            & (F.col("next_amount") >= F.col("amount") * F.lit(share))
+        )
+        # The last payment of the longest cycles can only go back to the payer.
+        closes = F.col("to") == F.col("src") if steps == most else F.lit(True)
+        moved = (
+            cells.join(onward, same_cell & follows & closes)
+            .groupBy(*first, F.col("to").alias("at"))
+            .agg(F.min("next_day").alias("since"))
+            .checkpoint(eager=True)
+        )
+        closed = moved.where(F.col("at") == F.col("src")).select(*first, F.lit(steps).alias("steps"), F.col("since").alias("returned"))
+        cycles = closed if cycles is None else cycles.unionByName(closed)
+        arrived = moved.where(F.col("at") != F.col("src"))
+    return cycles.groupBy(*first).agg(F.min("steps").alias("steps"), F.min("returned").alias("returned"))

@@ -200,11 +200,11 @@ def top_accounts_by_turnover(
     return ranked.select("CutoffDt", "Rank", "AccountId", "ClientId", "TotalAmt")
 
 
-def _owned_postings(spark: SparkSession, root: str, start, end) -> DataFrame:
+def _owned_postings(spark: SparkSession, root: str, start, end, days=None) -> DataFrame:
     """Converted postings whose two accounts and owners are known, with both owners."""
     t = bank_tables(spark, root)
     dim = ledger.known_accounts(t.accounts, t.clients).select("AccountId", "ClientId")
-    converted = convert_postings(t.operations, t.rates, start, end)
+    converted = convert_postings(t.operations, t.rates, start, end, days)
     payer = dim.select(F.col("AccountId").alias("db_id"), F.col("ClientId").alias("PayerClientId"))
     payee = dim.select(F.col("AccountId").alias("cr_id"), F.col("ClientId").alias("PayeeClientId"))
     return converted.join(payer, converted["AccountDB"] == payer["db_id"], "inner").join(
@@ -212,6 +212,15 @@ def _owned_postings(spark: SparkSession, root: str, start, end) -> DataFrame:
     )
 
 
+def client_payments(spark: SparkSession, root: str) -> DataFrame:
+    """All converted postings between accounts of two different known clients, of any date."""
+    days = [r.DateOp for r in bank_tables(spark, root).operations.select("DateOp").dropna().distinct().collect()]
+    if not days:
+        return _owned_postings(spark, root, *HISTORY)
+    owned = _owned_postings(spark, root, min(days), max(days), days)
+    return owned.where(F.col("PayerClientId") != F.col("PayeeClientId"))
+
+
 def intra_client_transfers(
     spark: SparkSession, root: str, start: str | dt.date = START, end: str | dt.date = END
 ) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.money import WIDE_MONEY
-from martflow.operators.tracing import earliest_arrivals
+from martflow.operators.tracing import earliest_arrivals, returning_payments
 from martflow.plans.ledger_quality import ownerless_accounts
-from martflow.plans.ledger_reports import HISTORY
+from martflow.plans.ledger_reports import HISTORY, client_payments
 from martflow.plans.marts import ledger_legs
 from martflow.sources import tables
 
@@ -88,3 +89,27 @@ def transit_accounts(
     AccountId, ReceivedRub, PassedRub, PassedShare.
     """
     return pass_through(ledger_legs(spark, root, start, end), days)
+
+
+def payment_cycles(
+    spark: SparkSession, root: str, most: int = 4, days: int = 30, share: Decimal = Decimal("0.8")
+) -> DataFrame:
+    """Payments between clients whose money returns to the payer, a sign of turnover made up for show.
+
+    The money may pass through up to ``most`` payments within ``days`` days,
+    each of at least ``share`` of the first and never more.  Returns the first
+    payment (ClientId, PayeeId, DateOp, AmountRub), Payments (the fewest of any
+    such cycle) and ReturnedOn (the earliest day on which one ends).
+    """
+    payments = client_payments(spark, root).select(
+        F.col("PayerClientId").alias("src"), F.col("PayeeClientId").alias("dst"), F.col("DateOp").alias("day"), F.col("AmountRub").alias("amount")
+    )
+    found = returning_payments(payments.where("amount > 0"), most, days, share)
+    return found.select(
+        F.col("src").alias("ClientId"),
+        F.col("dst").alias("PayeeId"),
+        F.col("day").alias("DateOp"),
+        F.col("amount").alias("AmountRub"),
+        F.col("steps").alias("Payments"),
+        F.col("returned").alias("ReturnedOn"),
+    )

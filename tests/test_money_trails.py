@@ -5,9 +5,10 @@ import random
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
-from martflow.operators.tracing import earliest_arrivals
+from martflow.operators.tracing import earliest_arrivals, returning_payments
 from martflow.plans import money_trails
 from martflow.plans.ledger_quality import ownerless_accounts
+from martflow.plans.ledger_reports import client_payments
 from martflow.plans.marts import ledger_legs
 from martflow.sources import tables
 
@@ -103,3 +104,46 @@ def test_transit_equals_a_day_by_day_loop(spark, root):
         assert found.keys() == expected.keys()
         for account, (received, passed, share) in expected.items():
             assert found[account][:2] == (received, passed) and abs(found[account][2] - share) < 1e-9
+
+
+def all_cycles(payments, most, days, share):
+    """Fewest payments and earliest return of each payment, by following every chain."""
+    found = {}
+    for first in payments:
+        origin, payee, day, amount = first
+        chains = {(payee, day)}
+        for steps in range(2, most + 1):
+            chains = {
+                (b, d)
+                for at, since in chains
+                for a, b, d, paid in payments
+                if a == at and since <= d <= day + dt.timedelta(days) and share * amount <= paid <= amount
+            }
+            for returned in (d for at, d in chains if at == origin):
+                fewest, earliest = found.get(first, (steps, returned))
+                found[first] = (min(fewest, steps), min(earliest, returned))
+            chains = {(at, d) for at, d in chains if at != origin}
+    return found
+
+
+def test_cycles_equal_a_search_of_all_chains(spark):
+    chance = random.Random(6)
+    for share in (Decimal("0.8"), Decimal("0.3"), Decimal(1)):
+        payments = set()
+        while len(payments) < 120:
+            a, b = chance.sample(range(9), 2)
+            a = 0 if chance.random() < 0.3 else a  # one client makes a third of all payments
+            if a != b:
+                payments.add((a, b, FIRST + dt.timedelta(chance.randrange(25)), Decimal(chance.choice([80, 100, 125, 64, 1000]))))
+        rows = spark.createDataFrame([*payments, *list(payments)[:9]], "src long, dst long, day date, amount decimal(31,6)")
+        for most, days in ((2, 30), (4, 6)):
+            found = {tuple(r)[:4]: (r.steps, r.returned) for r in returning_payments(rows, most, days, share).collect()}
+            assert found == all_cycles(payments, most, days, share)
+
+
+def test_cycles_over_the_ledger(spark, root):
+    payments = {
+        (r.PayerClientId, r.PayeeClientId, r.DateOp, r.AmountRub) for r in client_payments(spark, root).where("AmountRub > 0").collect()
+    }
+    found = {tuple(r)[:4]: (r.Payments, r.ReturnedOn) for r in money_trails.payment_cycles(spark, root, most=3).collect()}
+    assert found == all_cycles(payments, 3, 30, Decimal("0.8"))
