@@ -3,9 +3,10 @@
 Where no rule fits, the host decides.  Its rate of bad pages is estimated by
 empirical Bayes: labelled pages update a beta prior that the registered domain
 supplies, whose own prior comes from its suffix, and so on up to the rate over
-all pages.  How strongly each level holds to its prior follows from how much
-its members differ.  A host is blocked when the lower bound of its posterior
-rate exceeds the tolerated one, so a few bad pages never block a host.
+all pages.  A host's own pages are left out of the priors that it gets.  How
+strongly each level holds to its prior follows from how much its members
+differ.  A host is blocked when the lower bound of its posterior rate exceeds
+the tolerated one, so a few bad pages never block a host.
 """
 
 from __future__ import annotations
@@ -113,20 +114,23 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     n, bad = suffixes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0.0))).first()
     rate = bad / n if n else 0.0
 
-    by_suffix = suffixes.select("suffix", _posterior(F.lit(rate), _hold(suffixes, rate)).alias("prior"))
+    # Each prior comes from the other members of a group, so no page counts twice for its own host.
+    other_suffixes = F.when(n > F.col("n"), (bad - F.col("bad")) / (n - F.col("n"))).otherwise(0.0)
+    by_suffix = suffixes.select("suffix", F.col("n").alias("all_n"), F.col("bad").alias("all_bad"), other_suffixes.alias("prior"))
     by_domain = domains.join(by_suffix, "suffix").select(
-        "domain", _posterior(F.col("prior"), _hold(domains, rate)).alias("prior")
+        "domain", F.col("n").alias("all_n"), F.col("bad").alias("all_bad"), _of_others(_hold(suffixes, rate)).alias("prior")
     )
     hold = _hold(hosts, rate)
-    mean = _posterior(F.col("prior"), hold)
+    mean = (F.col("bad") + _of_others(_hold(domains, rate)) * hold) / (F.col("n") + hold)
     deviation = F.sqrt(mean * (1 - mean) / (F.col("n") + hold + 1))
     return hosts.join(by_domain, "domain").select(
         "host", mean.alias("rate"), F.greatest(F.lit(0.0), mean - BOUND_DEVIATIONS * deviation).alias("least_rate")
     )
 
 
-def _posterior(prior: Column, hold: float) -> Column:
-    return (F.col("bad") + prior * hold) / (F.col("n") + hold)
+def _of_others(hold: float) -> Column:
+    """The posterior rate of a group without the member it is joined to."""
+    return (F.col("all_bad") - F.col("bad") + F.col("prior") * hold) / (F.col("all_n") - F.col("n") + hold)
 
 
 def _hold(groups: DataFrame, rate: float) -> float:
