@@ -147,3 +147,9 @@ def test_cycles_over_the_ledger(spark, root):
     }
     found = {tuple(r)[:4]: (r.Payments, r.ReturnedOn) for r in money_trails.payment_cycles(spark, root, most=3).collect()}
     assert found == all_cycles(payments, 3, 30, Decimal("0.8"))
+
+
+def test_payments_with_nulls_begin_no_cycle(spark):
+    rows = [(1, None, FIRST, Decimal(5)), (None, 1, FIRST, Decimal(5)), (1, 1, FIRST, Decimal(5)), (1, 2, None, Decimal(5))]
+    payments = spark.createDataFrame(rows, "src long, dst long, day date, amount decimal(31,6)")
+    assert returning_payments(payments, 4, 30, Decimal("0.8")).count() == 0

@@ -52,3 +52,10 @@ def test_over_the_ledger(spark, root):
     window = (dt.date(2020, 10, 1), dt.date(2020, 11, 30))
     fact = [tuple(r) for r in account_day_fact(spark, root, *window).select("AccountId", "CutoffDt", "TotalAmt").collect()]
     assert fact and as_dict(turnover_change_points(spark, root)) == by_all_pairs(fact, *window)
+
+
+def test_no_turnover_and_days_outside_the_window_give_no_rows(spark):
+    rows = [(1, END + dt.timedelta(1), Decimal(5)), (1, None, Decimal(5))]
+    turnover = spark.createDataFrame(rows, "AccountId long, CutoffDt date, TotalAmt decimal(18,2)")
+    assert change_points(turnover, START, END).count() == 0
+    assert change_points(turnover.limit(0), START, END).count() == 0
