@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import DEFAULT_BROADCAST_ROWS
 from martflow.session import checkpoint_root
 
 CHECKPOINT_EVERY = 2
@@ -138,45 +137,39 @@ def flow_rank(
         return spark.createDataFrame([], "id bigint, rank double")
     weighted = edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("w").alias("w"))
     out_weight = weighted.groupBy("src").agg(F.sum("w").alias("out"))
+    # Laid out by source once, so that iterations move only ranks and partial sums.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     transitions = (
         weighted.join(out_weight, "src")
         .select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+        .repartition(parts, "src")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     sources = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    vertex_flags = vertices.join(sources, "id", "left").select(
-        "id", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    state = _Iterations(vertex_flags.select("id", "has_out", F.lit(1.0 / n).alias("rank")))
+    start = vertices.join(sources, "id", "left").select(
+        "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("old")
+    )
+    state = _Iterations(start)
     ranks = state.current
     base = (1.0 - damping) / n
-    # The vertex count is known exactly: when it is bounded the rank vector is
-    # broadcast into the edge join, and each iteration shuffles only the
-    # per-destination partial sums.
-    small = n <= DEFAULT_BROADCAST_ROWS
+    # A broadcast would pass all ranks through the driver in every iteration,
+    # so the joins are merge joins, whatever the number of vertices.
     for _ in range(max_iterations):
         dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0)))
         spread = dangling.scalar() / F.lit(float(n))
-        current = ranks.select(F.col("id").alias("src"), "rank")
         received = (
-            transitions.join(F.broadcast(current) if small else current, "src")
+            transitions.join(ranks.select(F.col("id").alias("src"), "rank").hint("merge"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        updated = ranks.select("id", "has_out").join(
-            F.broadcast(received) if small else received, "id", "left"
-        ).select(
+        updated = ranks.join(received.hint("merge"), "id", "left").select(
             "id",
             "has_out",
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + spread)).alias("rank"),
+            F.col("rank").alias("old"),
         )
-        previous = ranks.select("id", F.col("rank").alias("old"))
         ranks = state.advance(updated)
-        delta = (
-            ranks.join(F.broadcast(previous) if small else previous, "id")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
-            .first()[0]
-        )
+        delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         state.release_previous()
         if delta is not None and delta < tolerance:
             break
