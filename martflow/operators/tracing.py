@@ -6,6 +6,7 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +24,11 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
     Round n finds what n edges reach, and how early at best.  A vertex that is
     reached earlier than before opens only its edges between the two days, so
-    every edge is followed once at most, however many rounds it takes.
+    every edge is followed once at most, however many rounds it takes.  Edges
+    are laid out by source once, and rounds move only what they reach.
     """
     checkpoint_root(edges.sparkSession)
-    edges = edges.dropna().distinct().checkpoint(eager=True)
+    edges = _by_source(edges)
     reached = starts.select("id").dropna().distinct().select(
         "id",
         F.lit(True).alias("is_start"),
@@ -39,7 +41,7 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
     while not reached.where(F.col("round") == n).isEmpty():
         opened = reached.where(F.col("round") == n).select("id", F.col("day").alias("since"), "before")
         onward = (
-            edges.join(opened, edges["src"] == opened["id"])
+            edges.join(opened.hint("merge"), edges["src"] == opened["id"])
             .where((F.col("since").isNull() | (edges["day"] >= F.col("since"))) & (F.col("before").isNull() | (edges["day"] < F.col("before"))))
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min(edges["day"]).alias("found"))
@@ -67,9 +69,16 @@ def earliest_arrivals(starts: DataFrame, edges: DataFrame) -> DataFrame:
             "steps",
             F.when(is_earlier, F.lit(n)).otherwise(F.col("round")).alias("round"),
         ).checkpoint(eager=True)
+    edges.unpersist()
     return reached.select("id", "day", "steps")
 
 
+def _by_source(edges: DataFrame) -> DataFrame:
+    """Distinct complete edges, kept in the layout that a join on ``src`` needs."""
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.dropna().repartition(parts, "src").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def returning_payments(payments: DataFrame, most: int, days: int, share: Decimal) -> DataFrame:
     """Payments whose money comes back to the payer within ``most`` payments.
 

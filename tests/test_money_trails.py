@@ -153,3 +153,15 @@ def test_payments_with_nulls_begin_no_cycle(spark):
     rows = [(1, None, FIRST, Decimal(5)), (None, 1, FIRST, Decimal(5)), (1, 1, FIRST, Decimal(5)), (1, 2, None, Decimal(5))]
     payments = spark.createDataFrame(rows, "src long, dst long, day date, amount decimal(31,6)")
     assert returning_payments(payments, 4, 30, Decimal("0.8")).count() == 0
+
+
+def test_edges_stay_where_they_are_in_every_round(spark):
+    from martflow.operators.tracing import _by_source
+
+    edges = _by_source(spark.createDataFrame([(1, 2, dt.date(2020, 10, 1))], "src long, dst long, day date"))
+    opened = spark.createDataFrame([(1,)], "id long").hint("merge")
+    joined = edges.join(opened, edges["src"] == opened["id"])
+    assert joined.count() == 1
+    moves = [line for line in joined._jdf.queryExecution().toString().splitlines() if "ENSURE_REQUIREMENTS" in line]
+    assert moves and not any("hashpartitioning(src" in line for line in moves)
+    edges.unpersist()
