@@ -11,6 +11,7 @@ from martflow.functions.calendar import as_date
 from martflow.functions.money import MONEY
 from martflow.plans.ledger_reports import HISTORY
 from martflow.plans.marts import account_day_fact
+from martflow.session import checkpoint_root
 
 
 def change_points(turnover: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
@@ -34,9 +35,11 @@ def change_points(turnover: DataFrame, start: str | dt.date, end: str | dt.date)
     account = Window.partitionBy("AccountId")
     by_amount, by_day = account.orderBy("TotalAmt"), account.orderBy("Day")
     idle = total - F.count(F.lit(1)).over(account)
+    checkpoint_root(turnover.sparkSession)
+    # Read twice, for the scores and for the medians, so the turnover is computed once and kept.
     active = turnover.where(F.col("CutoffDt").between(F.lit(start), F.lit(end))).select(
         "AccountId", "TotalAmt", F.datediff("CutoffDt", F.lit(start)).cast("long").alias("Day")
-    )
+    ).checkpoint(eager=True)
     # Twice the mean rank of equal amounts: a whole number.
     below = F.rank().over(by_amount) - 1 + F.when(F.col("TotalAmt") > 0, F.col("Idle")).otherwise(0)
     equal = F.count(F.lit(1)).over(Window.partitionBy("AccountId", "TotalAmt")) + F.when(

@@ -59,3 +59,19 @@ def test_no_turnover_and_days_outside_the_window_give_no_rows(spark):
     turnover = spark.createDataFrame(rows, "AccountId long, CutoffDt date, TotalAmt decimal(18,2)")
     assert change_points(turnover, START, END).count() == 0
     assert change_points(turnover.limit(0), START, END).count() == 0
+
+
+def test_turnover_is_computed_once(spark):
+    """Scores and medians both read it, and it may be costly to compute."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(account, dt.date(2020, 10, day), Decimal(day * account)) for account in (1, 2) for day in range(1, 11)]
+    turnover = spark.createDataFrame(rows, "AccountId bigint, CutoffDt date, TotalAmt decimal(18,2)")
+    found = change_points(turnover.mapInArrow(count, turnover.schema), "2020-10-01", "2020-10-10").collect()
+    assert sorted(r.AccountId for r in found) == [1, 2]
+    assert computed.value == len(rows)
