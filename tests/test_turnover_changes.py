@@ -75,3 +75,8 @@ def test_turnover_is_computed_once(spark):
     found = change_points(turnover.mapInArrow(count, turnover.schema), "2020-10-01", "2020-10-10").collect()
     assert sorted(r.AccountId for r in found) == [1, 2]
     assert computed.value == len(rows)
+
+
+def test_postings_are_not_read_again_for_the_result(spark, root):
+    plan = turnover_change_points(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" not in plan
