@@ -118,9 +118,14 @@ def test_flow_rank_keeps_ranks_off_the_driver(spark):
     from martflow.operators.graph import flow_rank
 
     edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1), (3, 1, 5)], "src bigint, dst bigint, w bigint")
-    # So large a tolerance ends it after one iteration, whose plan is still there.
-    ranks = flow_rank(edges, tolerance=10.0)
-    assert ranks.count() == 3
-    plan = ranks._jdf.queryExecution().executedPlan().toString()
-    outermost = min((line for line in plan.splitlines() if "Join " in line), key=lambda line: line.index("Join "))
-    assert "SortMergeJoin" in outermost
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Only broadcasts that the code itself asks for are left.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # So large a tolerance ends it after one iteration, whose plan is still there.
+        ranks = flow_rank(edges, tolerance=10.0)
+        assert ranks.count() == 3
+        plan = ranks._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
