@@ -33,9 +33,10 @@ DECAY = 0.6
 MAX_SPAN = 5
 LEAST_SIMILARITY = 0.6
 MOST_ALIKE = 0.9
-WORDS_AT_ONCE = 200_000
-COMPARED_AT_ONCE = 5_000
-BATCH_BYTES = 12 << 20
+WORDS_AT_ONCE = 20_000
+COMPARED_AT_ONCE = 2_000
+BATCH_BYTES = 24 << 20
+PIECE_BYTES = 2 << 20
 
 _CODES = 64
 _START, _END = "\x1e", "\x1f"
@@ -164,9 +165,37 @@ def _text_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _features(texts: pa.Array, kernel: _Kernel) -> np.ndarray:
-    """Each text's best similarity to every landmark; slight ones count as none."""
-    distinct, places, starts = _text_words(texts)
-    near, known = np.zeros(len(distinct), np.int64), [np.zeros((1, kernel.count), np.float32)]
+    """Each text's best similarity to every landmark; slight ones count as none.
+
+    Words are split off in small pieces, as that takes many times the memory
+    of the text, but each distinct one is compared once for all pieces.
+    """
+    found, bounds = [], []
+    for piece in fingerprints.small_batches(iter([pa.record_batch([texts], ["text"])]), most_bytes=PIECE_BYTES):
+        distinct, places, starts = _text_words(piece.column(0))
+        found.append(pa.DictionaryArray.from_arrays(places, distinct))
+        bounds.append(starts)
+    words = pa.chunked_array(found).unify_dictionaries()
+    del found
+    near, table = _similar_words(words.chunk(0).dictionary, kernel)
+    best = np.zeros((len(texts), kernel.count), np.float32)
+    begin = 0
+    for piece, starts in zip(words.chunks, bounds):
+        word = near[piece.indices.to_numpy()]
+        used = np.flatnonzero(word)
+        text = begin + np.searchsorted(starts, used, "right") - 1
+        for at in range(0, len(used), WORDS_AT_ONCE):
+            part = text[at : at + WORDS_AT_ONCE]
+            first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+            most = np.maximum.reduceat(table[word[used[at : at + WORDS_AT_ONCE]]], first)
+            best[part[first]] = np.maximum(best[part[first]], most)
+        begin += len(starts) - 1
+    return best
+
+
+def _similar_words(distinct: pa.Array, kernel: _Kernel) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's row in a table of similarities to the landmarks; row 0 is for words like none."""
+    near, known = np.zeros(len(distinct), np.int32), [np.zeros((1, kernel.count), np.float32)]
     count = 1
     for at in range(0, len(distinct), COMPARED_AT_ONCE):
         found = kernel.similarities([_marked(w) for w in distinct[at : at + COMPARED_AT_ONCE].to_pylist()])
@@ -176,16 +205,7 @@ def _features(texts: pa.Array, kernel: _Kernel) -> np.ndarray:
         count += len(rows)
     table = np.concatenate(known)
     table[table < LEAST_SIMILARITY] = 0
-    word = near[places]
-    used = np.flatnonzero(word)
-    text = np.searchsorted(starts, used, "right") - 1
-    best = np.zeros((len(texts), kernel.count), np.float32)
-    for at in range(0, len(used), WORDS_AT_ONCE):
-        part = text[at : at + WORDS_AT_ONCE]
-        first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-        most = np.maximum.reduceat(table[word[used[at : at + WORDS_AT_ONCE]]], first)
-        best[part[first]] = np.maximum(best[part[first]], most)
-    return best
+    return near, table
 
 
 def train(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> Model:
@@ -206,7 +226,7 @@ def train(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> Model:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = _Kernel(shared.value)
-        for batch in batches:
+        for batch in fingerprints.small_batches(batches, most_bytes=BATCH_BYTES):
             found = _features(batch.column(0), kernel)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(found.reshape(-1)), kernel.count).cast(pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([lists, batch.column(1)], names=["features", "label"])
@@ -226,7 +246,7 @@ def _landmarks(sample: DataFrame, n: int, toxic: int) -> tuple[str, ...]:
     """Words that stand out in toxic texts, each unlike those before it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in fingerprints.small_batches(batches, most_bytes=PIECE_BYTES):
             distinct, places, starts = _text_words(batch.column(0))
             bad, every = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
             for label, a, b in zip(batch.column(1).to_pylist(), starts[:-1].tolist(), starts[1:].tolist()):

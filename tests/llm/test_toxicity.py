@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from martflow.llm import toxicity
 
 
@@ -50,3 +52,24 @@ def test_training_without_both_labels(documents_of):
     model = toxicity.train(documents_of([("a b c", 0)], "text string, label int"))
     assert [r.score < 0.5 for r in toxicity.score(documents_of([(1, "a")]), model).collect()] == [True]
     assert toxicity.train(documents_of([], "text string, label int")).landmarks == ()
+
+
+def test_words_are_split_off_in_small_pieces(documents_of, monkeypatch):
+    # Made-up texts and insults.
+    rows = [(f"some text of {i} words " * 20 + ("dumbhead " if i % 3 == 0 else "friend "), int(i % 3 == 0)) for i in range(300)]
+    docs = documents_of([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    whole = toxicity.train(documents_of(rows, "text string, label int"))
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, whole).collect()}
+    texts, sizes, split = pa.array([text for text, _ in rows]), [], toxicity._text_words
+
+    def measured(piece):
+        sizes.append(len("".join(piece.to_pylist())))
+        return split(piece)
+
+    kernel = toxicity._Kernel(whole.landmarks)
+    expected = toxicity._features(texts, kernel)
+    monkeypatch.setattr(toxicity, "PIECE_BYTES", 4000)
+    monkeypatch.setattr(toxicity, "_text_words", measured)
+    assert (toxicity._features(texts, kernel) == expected).all() and expected.any()
+    assert len(sizes) > 10 and max(sizes) < 5000
+    assert all((scores[i] >= 0.5) == bool(label) for i, (_, label) in enumerate(rows))
