@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 from decimal import Decimal
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.session import checkpoint_root
@@ -89,49 +90,77 @@ def returning_payments(payments: DataFrame, most: int, days: int, share: Decimal
     first payment's columns with ``steps``, the fewest payments of any such
     cycle, and ``returned``, the earliest day on which one ends.
 
-    What may follow a payment is limited to a range of days and amounts, so
-    payments are divided into cells of about these sizes.  A vertex with very
-    many payments meets only those in the same cells.  After each step only
-    the earliest arrival of a payment's money at a vertex is followed, since
-    whatever can follow a later one can follow it too.
+    A chain grows from its lighter end: forward from where the money is, or
+    backward from where it has to arrive, whichever vertex has fewer payments
+    to try.  So a vertex with very many payments in and out is never passed by
+    pairing them all, and its payments are only looked up once both their ends
+    are known.  Payments are also divided into cells by day and amount, since a
+    chain only takes those in a range of both.
     """
     if not 0 < share <= 1 or most < 2 or days < 0:
         raise ValueError("most must be 2 or more, days 0 or more, and share above 0 and at most 1")
     checkpoint_root(payments.sparkSession)
-    size = max(-math.log(share), 0.01)
-    level = F.log(F.col("amount").cast("double")) / size
-    date = F.datediff("day", F.lit(dt.date(1970, 1, 1)))
     payments = payments.select("src", "dst", "day", "amount").dropna().where("src <> dst").distinct().checkpoint(eager=True)
-    onward = payments.select(
-        F.col("src").alias("from"),
-        F.col("dst").alias("to"),
-        F.col("day").alias("next_day"),
-        F.col("amount").alias("next_amount"),
-        F.floor(level).alias("level"),
-        F.floor(date / (days + 1)).alias("period"),
+    paid = payments.groupBy(F.col("src").alias("dst")).agg(F.count(F.lit(1)).alias("ahead"))
+    received = payments.groupBy(F.col("dst").alias("src")).agg(F.count(F.lit(1)).alias("behind"))
+    payments = (
+        payments.join(paid, "dst", "left").join(received, "src", "left")
+        .select("src", "dst", "day", "amount", F.coalesce("ahead", F.lit(0)).alias("ahead"), F.coalesce("behind", F.lit(0)).alias("behind"))
+        .checkpoint(eager=True)
     )
-    levels = F.sequence(F.floor(level + math.log(share) / size - 1e-6), F.floor(level + 1e-6))
-    periods = F.sequence(F.floor(date / (days + 1)), F.floor((date + days) / (days + 1)))
     first = ["src", "dst", "day", "amount"]
-    arrived = payments.select(*first, F.col("dst").alias("at"), F.col("day").alias("since"))
-    cycles = None
+    # Money is ``at`` a vertex ``since`` a day, and has to be ``back`` at another ``until`` a day.
+    chains = payments.select(
+        *first, F.col("dst").alias("at"), F.col("day").alias("since"), "ahead",
+        F.col("src").alias("back"), F.date_add("day", days).alias("until"), "behind", F.lit(None).cast("date").alias("returned"),
+    )
+    cycles = []
+    returned = F.coalesce("returned", "next.day").alias("returned")
     for steps in range(2, most + 1):
-        cells = arrived.withColumn("level", F.explode(levels)).withColumn("period", F.explode(periods))
-        same_cell = (cells["at"] == onward["from"]) & (cells["level"] == onward["level"]) & (cells["period"] == onward["period"])
-        follows = (
-            F.col("next_day").between(F.col("since"), F.date_add("day", days))
-            & (F.col("next_amount") <= F.col("amount"))
-            & (F.col("next_amount") >= F.col("amount") * F.lit(share))
+        chains = chains.where("ahead > 0 and behind > 0")
+        closed = _with_next(chains, payments, (F.col("at") == F.col("next.src")) & (F.col("back") == F.col("next.dst")), days, share, 8)
+        cycles.append(closed.select(*(f"chain.{c}" for c in first), F.lit(steps).alias("steps"), returned))
+        if steps == most:
+            break
+        onward = _with_next(chains.where("ahead <= behind"), payments, F.col("at") == F.col("next.src"), days, share, 4)
+        onward = onward.where("next.dst <> back and next.dst <> chain.src").select(
+            *(f"chain.{c}" for c in first), F.col("next.dst").alias("at"), F.col("next.day").alias("since"), "next.ahead",
+            "back", "until", "chain.behind", "returned",
         )
-        # The last payment of the longest cycles can only go back to the payer.
-        closes = F.col("to") == F.col("src") if steps == most else F.lit(True)
-        moved = (
-            cells.join(onward, same_cell & follows & closes)
-            .groupBy(*first, F.col("to").alias("at"))
-            .agg(F.min("next_day").alias("since"))
-            .checkpoint(eager=True)
+        backward = _with_next(chains.where("ahead > behind"), payments, F.col("back") == F.col("next.dst"), days, share, 4)
+        backward = backward.where("next.src <> at and next.src <> chain.src").select(
+            *(f"chain.{c}" for c in first), "at", "since", "chain.ahead",
+            F.col("next.src").alias("back"), F.col("next.day").alias("until"), "next.behind", returned,
         )
-        closed = moved.where(F.col("at") == F.col("src")).select(*first, F.lit(steps).alias("steps"), F.col("since").alias("returned"))
-        cycles = closed if cycles is None else cycles.unionByName(closed)
-        arrived = moved.where(F.col("at") != F.col("src"))
-    return cycles.groupBy(*first).agg(F.min("steps").alias("steps"), F.min("returned").alias("returned"))
+        chains = onward.unionByName(backward)
+        if steps + 1 < most:
+            # Whatever can follow a later arrival at a vertex can follow the earliest too.
+            others = [c for c in chains.columns if c != "since"]
+            chains = chains.groupBy(*others).agg(F.min("since").alias("since")).checkpoint(eager=True)
+    found = reduce(DataFrame.unionByName, cycles).groupBy(*first)
+    return found.agg(F.min("steps").alias("steps"), F.min("returned").alias("returned"))
+
+
+def _with_next(chains: DataFrame, payments: DataFrame, meets: Column, days: int, share: Decimal, width: int) -> DataFrame:
+    """Each of ``chains`` with each payment (``next``) that meets it and fits its days and amount.
+
+    A cell is ``width`` times as wide as the range of amounts and days a chain
+    may take.  Wider cells repeat fewer chains, but let more rows meet that
+    don't fit.
+    """
+    size = max(-math.log(share), 0.01)
+    level = F.log(F.col("amount").cast("double")) / size
+
+    def period(day: str) -> Column:
+        return F.floor(F.datediff(day, F.lit(dt.date(1970, 1, 1))) / ((days + 1) * width))
+
+    levels = F.sequence(F.floor((level + math.log(share) / size - 1e-6) / width), F.floor((level + 1e-6) / width))
+    chains = chains.withColumn("level", F.explode(levels)).withColumn("period", F.explode(F.sequence(period("since"), period("until"))))
+    placed = payments.withColumns({"level": F.floor(level / width), "period": period("day")})
+    same_cell = (F.col("chain.level") == F.col("next.level")) & (F.col("chain.period") == F.col("next.period"))
+    fits = (
+        F.col("next.day").between(F.col("since"), F.col("until"))
+        & (F.col("next.amount") <= F.col("chain.amount"))
+        & (F.col("next.amount") >= F.col("chain.amount") * F.lit(share))
+    )
+    return chains.alias("chain").join(placed.alias("next"), meets & same_cell & fits)

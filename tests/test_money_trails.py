@@ -141,6 +141,25 @@ def test_cycles_equal_a_search_of_all_chains(spark):
             assert found == all_cycles(payments, most, days, share)
 
 
+def test_a_busy_vertex_does_not_pair_all_its_payments(spark, monkeypatch):
+    # Everyone pays vertex 0 and is paid by it, in other amounts of one range; only client 1 gets its money back.
+    into = [(i, 0, FIRST, Decimal(1000 + i % 7)) for i in range(1, 601)]
+    out = [(0, 1000 + i, FIRST, Decimal(990 + i % 7)) for i in range(1, 601)]
+    on = [(1000 + i, 2000 + i, FIRST, Decimal(980)) for i in range(1, 601)]
+    rows = spark.createDataFrame([*into, *out, *on, (2005, 1, FIRST, Decimal(970))], "src long, dst long, day date, amount decimal(31,6)")
+    sizes, checkpoint = [], type(rows).checkpoint
+
+    def counted(frame, *args, **options):
+        kept = checkpoint(frame, *args, **options)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(type(rows), "checkpoint", counted)
+    found = returning_payments(rows, 4, 30, Decimal("0.8")).collect()
+    assert [(r.src, r.dst, r.steps) for r in found] == [(1, 0, 4)]
+    assert sizes and max(sizes) < 5000
+
+
 def test_cycles_over_the_ledger(spark, root):
     payments = {
         (r.PayerClientId, r.PayeeClientId, r.DateOp, r.AmountRub) for r in client_payments(spark, root).where("AmountRub > 0").collect()
