@@ -195,11 +195,12 @@ QUARANTINE_SCHEMA = "source_file string, line_no bigint, line string, Reason str
 
 
 def stream_operation_files(
-    spark: SparkSession, landing: str, state_root: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, state_root: str, bytes_per_batch: int = 256 << 20
 ) -> DataFrame:
     """Parse posting files as they land; append valid lines once, quarantine the rest.
 
-    The stream carries only the files' names.  Each micro-batch reads its files
+    A micro-batch takes waiting files of about ``bytes_per_batch`` in all, so
+    many small files don't cost a batch each.  The stream carries only the files' names.  Each micro-batch reads its files
     as splittable text, so a file can be of any size, with its lines numbered
     from 1, and parses them with the batch parser.  Valid rows go to ``appended`` and invalid lines to
     ``quarantine``, both written per batch id.  Returns the appended rows.
@@ -221,7 +222,7 @@ def stream_operation_files(
     stream = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("recursiveFileLookup", "true")
         .load(landing)
         .select("path")

@@ -154,6 +154,21 @@ def test_landed_files_are_read_in_splits(spark, scratch):
         assert sum(f.endswith(".parquet") for f in os.listdir(os.path.join(state, "appended", batch))) > 1
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    import os
+
+    # Made-up posting files.
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    os.makedirs(landing)
+    for n in range(7):
+        with open(os.path.join(landing, f"{n}.csv"), "w") as f:
+            f.write(f"{n};{n + 1};2020-11-01;5.00;RUB;a\n;;;;;\n")
+    rows = stream_operation_files(spark, landing, state).collect()
+    assert sorted((r.source_file, r.line_no, r.AccountDB) for r in rows) == [(f"{n}.csv", 1, n) for n in range(7)]
+    assert stored_quarantine(spark, state).count() == 7
+    assert sum(name.startswith("batch=") for name in os.listdir(os.path.join(state, "appended"))) == 1
+
+
 def test_file_names_and_comments_keep_every_character(spark, scratch):
     import os
 
