@@ -8,6 +8,7 @@ the given folder (by default under the shared checkpoint root).
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -34,12 +35,23 @@ from martflow.sources import tables
 
 TEST_MONTH = dt.date(2021, 7, 1)
 CLASSIFIER_SPLIT = dt.date(2020, 11, 16)
+# Tree training holds a partition's rows as objects and reads them again for every level.
+MOST_ROWS_A_TASK = 500_000
 
 
 def _rmse(label: str, prediction: F.Column) -> F.Column:
     return F.sqrt(F.avg(F.pow(F.col(label) - prediction, 2)))
 
 
+def _in_small_parts(data: DataFrame) -> DataFrame:
+    """The same rows, dealt out evenly if any partition has more than ``MOST_ROWS_A_TASK``."""
+    sizes = data.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    largest, total = sizes.agg(F.max("n"), F.sum("n")).first()
+    if not total or largest <= MOST_ROWS_A_TASK:
+        return data
+    return data.repartition(math.ceil(total / MOST_ROWS_A_TASK))
+
+
 def usable_fares(spark: SparkSession, root: str) -> DataFrame:
     """Trips of the span that pass every quality check and were paid by card or cash."""
     trips = tables.read_table(spark, root, tables.TRIP)
@@ -64,7 +76,7 @@ def fare_features(trips: DataFrame) -> DataFrame:
 
 def fare_regression(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Train on January to June, test on July; report Rows, BaselineRmse and Rmse per split."""
-    data = fare_features(usable_fares(spark, root)).persist()
+    data = _in_small_parts(fare_features(usable_fares(spark, root))).persist()
     try:
         train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
         features = ["distance", "minutes", "hour", "weekday", "ratecode", "pickup_zone", "dropoff_zone"]
@@ -190,8 +202,8 @@ def trip_duration_regression(spark: SparkSession, root: str, model_path: str | N
             F.col("DOLocationID").cast("double").alias("dropoff_zone"),
             (F.trunc(utc_date(pickup), "month") == F.lit(TEST_MONTH)).alias("is_test"),
         )
-        .persist()
     )
+    data = data.persist()
     try:
         train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
         features = ["distance", "hour", "weekday", "pickup_zone", "dropoff_zone"]

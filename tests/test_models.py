@@ -45,3 +45,11 @@ def test_demand_forecast_against_brute_force(spark, root):
             if wd == start.isoweekday() and h == start.hour:
                 expected[(z, start)] = c / 4.0
     assert got == expected
+
+
+def test_training_rows_are_dealt_out_evenly(spark, monkeypatch):
+    data = spark.range(0, 1000, 1, 2)
+    assert models._in_small_parts(data) is data
+    monkeypatch.setattr(models, "MOST_ROWS_A_TASK", 100)
+    parts = models._in_small_parts(data).rdd.glom().map(len).collect()
+    assert sum(parts) == 1000 and max(parts) <= 150
