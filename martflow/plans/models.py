@@ -191,19 +191,16 @@ def trip_duration_regression(spark: SparkSession, root: str, model_path: str | N
     trips = tables.read_table(spark, root, tables.TRIP)
     checked = with_zone_flags(spark, root, trips).withColumn("_reason", first_failed_check())
     pickup = F.col("tpep_pickup_datetime")
-    data = (
-        checked.where(F.col("_reason").isNull())
-        .select(
-            duration_minutes(pickup, F.col("tpep_dropoff_datetime")).alias("label"),
-            F.col("trip_distance").alias("distance"),
-            utc_hour(pickup).cast("double").alias("hour"),
-            iso_day_of_week(utc_date(pickup)).cast("double").alias("weekday"),
-            F.col("PULocationID").cast("double").alias("pickup_zone"),
-            F.col("DOLocationID").cast("double").alias("dropoff_zone"),
-            (F.trunc(utc_date(pickup), "month") == F.lit(TEST_MONTH)).alias("is_test"),
-        )
+    data = checked.where(F.col("_reason").isNull()).select(
+        duration_minutes(pickup, F.col("tpep_dropoff_datetime")).alias("label"),
+        F.col("trip_distance").alias("distance"),
+        utc_hour(pickup).cast("double").alias("hour"),
+        iso_day_of_week(utc_date(pickup)).cast("double").alias("weekday"),
+        F.col("PULocationID").cast("double").alias("pickup_zone"),
+        F.col("DOLocationID").cast("double").alias("dropoff_zone"),
+        (F.trunc(utc_date(pickup), "month") == F.lit(TEST_MONTH)).alias("is_test"),
     )
-    data = data.persist()
+    data = _in_small_parts(data).persist()
     try:
         train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
         features = ["distance", "hour", "weekday", "pickup_zone", "dropoff_zone"]
