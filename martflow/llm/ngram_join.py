@@ -18,7 +18,7 @@ which is all that is left to find.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -93,18 +93,34 @@ def one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_colu
     """
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
     groups = jaccard_groups(documents.select(key.alias("key"), F.col(text_column).alias("text")), "key")
-    first = groups.where(F.col("key").eqNullSafe(F.col("component_id"))).groupBy(F.col("key").alias("first_key"))
-    first = first.agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
-
-    def kept(keys: DataFrame) -> DataFrame:
-        return documents.join(keys, key.eqNullSafe(F.col("first_key")), "left_semi")
-
-    once, several = first.where(F.col("rows") == 1), first.where(F.col("rows") > 1)
-    if several.isEmpty():
-        return kept(once)
-    # Only documents that are there several times are moved to leave out the others.
-    repeated = kept(several).withColumn("_document_key", key).dropDuplicates(["_document_key"]).drop("_document_key")
-    return kept(once).unionByName(repeated)
+    surplus = (
+        groups.groupBy("key")
+        .agg(F.count(F.lit(1)).alias("rows"), F.bool_or(~F.col("key").eqNullSafe(F.col("component_id"))).alias("dropped"))
+        .where(F.col("dropped") | (F.col("rows") > 1))
+        .checkpoint(eager=True)
+    )
+    # Only documents that may have to go are moved; all others stay in their partitions.
+    may_go = _passes(documents.sparkSession, fingerprints.bitmap(surplus.select(F.xxhash64("key"))))(F.xxhash64(key))
+    dropped = surplus.where("dropped").select(F.col("key").alias("dropped_key"))
+    kept = (
+        documents.where(may_go)
+        .withColumn("_document_key", key)
+        .join(dropped, F.col("_document_key").eqNullSafe(F.col("dropped_key")), "left_anti")
+        .dropDuplicates(["_document_key"])
+        .drop("_document_key")
+    )
+    return documents.where(~may_go).unionByName(kept)
+
+
+def _passes(spark: SparkSession, filled: np.ndarray) -> Callable[[Column], Column]:
+    """A function that tells which fingerprints of a column may be among those of a bitmap."""
+    shared = spark.sparkContext.broadcast(filled)
+
+    @F.arrow_udf(T.BooleanType())
+    def passes(hashes: pa.Array) -> pa.Array:
+        return pa.array(fingerprints.in_bitmap(shared.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return passes
 
 
 def _each_text(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:

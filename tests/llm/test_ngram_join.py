@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from martflow.llm.ngram_join import jaccard_groups, one_of_each_group
 
 
@@ -94,3 +96,17 @@ def test_one_of_each_group_keeps_one_of_equal_rows(documents_of):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [(1, text), (3, "alone"), (None, "no id"), (None, "no id either"), (4, ""), (5, None)], key=str
     )
+
+
+def test_documents_without_copies_are_not_moved(spark):
+    words = [F.concat(F.lit(f"w{i}x"), F.col("doc_id")) for i in range(20)]
+    docs = spark.range(0, 300, 1, 3).withColumnRenamed("id", "doc_id").withColumn("text", F.concat_ws(" ", *words))
+    copies = docs.where("doc_id < 5").withColumn("doc_id", F.col("doc_id") + 1000)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = one_of_each_group(docs.unionByName(copies)).select("doc_id", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(doc_id for doc_id, _ in kept) == list(range(300))
+    assert all(part == doc_id // 100 for doc_id, part in kept if doc_id >= 5)
