@@ -30,7 +30,7 @@ from martflow.functions.masks import matches_any_mask
 from martflow.functions.trips import duration_minutes, trips_in_span
 from martflow.operators.masks import FOOD_LIST, VEHICLE_LIST, configured_masks, params_masks
 from martflow.plans.trip_quality import with_zone_flags
-from martflow.session import output_folder
+from martflow.session import output_folder, scratch_folder
 from martflow.sources import tables
 
 TEST_MONTH = dt.date(2021, 7, 1)
@@ -155,30 +155,39 @@ def payment_purpose_classifier(
     """
     data = purpose_labels(spark, root).persist()
     try:
-        train = data.where(F.col("DateOp") < F.lit(CLASSIFIER_SPLIT))
-        test = data.where(F.col("DateOp") >= F.lit(CLASSIFIER_SPLIT))
-        model: PipelineModel = purpose_pipeline().fit(train)
-        model.write().overwrite().save(model_path or output_folder(spark, "purpose_model"))
-        classes = model.stages[0].labels
-        rows = []
-        for split, part in (("train", train), ("test", test)):
-            scored = model.transform(part)
-            stats = scored.agg(
-                F.count(F.lit(1)).alias("n"),
-                F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc"),
-            ).first()
-            rows.append((split, stats["n"], stats["acc"]))
-            if split == "test":
-                names = F.array(*[F.lit(c) for c in classes])
-                predicted = F.element_at(names, F.col("prediction").cast("int") + 1)
-                (
-                    scored.where(F.col("Purpose") == "other")
-                    .select("DateOp", "Comment", predicted.alias("PredictedPurpose"))
-                    .write.mode("overwrite")
-                    .parquet(predictions_path or output_folder(spark, "purpose_predictions"))
-                )
+        *text_stages, idf, classifier = purpose_pipeline().getStages()
+        is_train = F.col("DateOp") < F.lit(CLASSIFIER_SPLIT)
+        # Cutting texts into n-grams costs far more than learning from them, and both
+        # learners and the scoring read them several times, so they are stored once.
+        extractor = Pipeline(stages=text_stages).fit(data.where(is_train))
+        folder = scratch_folder(spark, "purpose_features")
+        dated = data.where(F.col("DateOp").isNotNull())
+        extractor.transform(dated).select("DateOp", "Comment", "Purpose", "label", "tf").write.parquet(folder)
     finally:
         data.unpersist()
+    counted = spark.read.parquet(folder)
+    train, test = counted.where(is_train), counted.where(F.col("DateOp") >= F.lit(CLASSIFIER_SPLIT))
+    learned = Pipeline(stages=[idf, classifier]).fit(train)
+    model = PipelineModel(extractor.stages + learned.stages)
+    model.write().overwrite().save(model_path or output_folder(spark, "purpose_model"))
+    classes = model.stages[0].labels
+    rows = []
+    for split, part in (("train", train), ("test", test)):
+        scored = learned.transform(part)
+        stats = scored.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc"),
+        ).first()
+        rows.append((split, stats["n"], stats["acc"]))
+        if split == "test":
+            names = F.array(*[F.lit(c) for c in classes])
+            predicted = F.element_at(names, F.col("prediction").cast("int") + 1)
+            (
+                scored.where(F.col("Purpose") == "other")
+                .select("DateOp", "Comment", predicted.alias("PredictedPurpose"))
+                .write.mode("overwrite")
+                .parquet(predictions_path or output_folder(spark, "purpose_predictions"))
+            )
     return spark.createDataFrame(rows, "Split string, Rows bigint, Accuracy double")
 
 

@@ -1,3 +1,5 @@
+from pyspark.ml.classification import LogisticRegression
+
 from martflow.plans import models
 
 
@@ -53,3 +55,21 @@ def test_training_rows_are_dealt_out_evenly(spark, monkeypatch):
     monkeypatch.setattr(models, "MOST_ROWS_A_TASK", 100)
     parts = models._in_small_parts(data).rdd.glom().map(len).collect()
     assert sum(parts) == 1000 and max(parts) <= 150
+
+
+def test_purpose_classifier_learns_from_stored_features(spark, root, scratch, monkeypatch):
+    plans, fit = [], LogisticRegression.fit
+
+    def noted_fit(self, data, params=None):
+        plans.append(data._jdf.queryExecution().toString())
+        return fit(self, data, params)
+
+    monkeypatch.setattr(LogisticRegression, "fit", noted_fit)
+    models.payment_purpose_classifier(spark, root, f"{scratch}/model", f"{scratch}/predictions")
+    assert len(plans) == 1 and "quad" not in plans[0]
+    saved = models.PipelineModel.load(f"{scratch}/model")
+    texts = spark.read.parquet(f"{scratch}/predictions")
+    scored = saved.transform(texts.withColumn("Purpose", models.F.lit("other")))
+    names = models.F.array(*map(models.F.lit, saved.stages[0].labels))
+    named = models.F.element_at(names, models.F.col("prediction").cast("int") + 1)
+    assert scored.where(named != models.F.col("PredictedPurpose")).isEmpty()
