@@ -33,8 +33,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 QUERY_WORDS = 50_000
-# Larger batches share more repeated words; smaller ones need less memory.
-BATCH_BYTES = 8 << 20
+# Splitting takes many times the memory of the text, so texts are taken in small batches.
+BATCH_BYTES = 2 << 20
+# Most words occur again in later batches.  Beyond this number only the last batch's are kept.
+KEPT_WORDS = 250_000
 
 MERGE_WORDS = """
 WITH RECURSIVE parts(step, word, tokens) AS (
@@ -167,7 +169,6 @@ class _Vocabulary:
             self.known[rank] = True
         self.ranks = ranks
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        # Words of the last batch are kept, as most occur in the next one too.
         self.forget()
         merges = [
             (ranks[token[:k]] << 32 | ranks[token[k:]], rank)
@@ -180,9 +181,9 @@ class _Vocabulary:
         self._load("vocabulary", {"token": pa.array(ranks.values(), pa.int32()), "bytes": [t.hex() for t in ranks]})
 
     def forget(self) -> None:
-        """Give back what the last batch took; Spark keeps idle workers for later stages."""
-        self.last_words: dict[str, int] = {}
-        self.last_tokens = pa.array([], pa.large_list(pa.int32()))
+        """Give back what the batches took; Spark keeps idle workers for later stages."""
+        self.kept_words: dict[str, int] = {}
+        self.kept_tokens = pa.array([], pa.large_list(pa.int32()))
         for view in ("words", "letters"):
             self.db.unregister(view)
         fingerprints.give_back_memory()
@@ -212,12 +213,13 @@ class _Vocabulary:
 
     def _encode_words(self, words: dict[str, int]) -> pa.LargeListArray:
         """The token ids of distinct words, numbered from 0 in order."""
-        known = np.array([self.last_words.get(word, -1) for word in words], np.int64)
-        new = self._encode_new_words([word for word, place in zip(words, known.tolist()) if place < 0])
-        known[known < 0] = len(self.last_tokens) + np.arange(len(new))
-        self.last_tokens = pa.concat_arrays([self.last_tokens, new]).take(pa.array(known))
-        self.last_words = words
-        return self.last_tokens
+        new = [word for word in words if word not in self.kept_words]
+        self.kept_tokens = pa.concat_arrays([self.kept_tokens, self._encode_new_words(new)])
+        self.kept_words.update(zip(new, range(len(self.kept_words), len(self.kept_tokens))))
+        tokens = self.kept_tokens.take(pa.array([self.kept_words[word] for word in words], pa.int64()))
+        if len(self.kept_words) > KEPT_WORDS:
+            self.kept_words, self.kept_tokens = words, tokens
+        return tokens
 
     def _encode_new_words(self, words: list[str]) -> pa.LargeListArray:
         """The token ids of distinct words; a word that is itself a token stays whole."""
@@ -253,8 +255,9 @@ class _Vocabulary:
         counts = _counts(pieces.offsets.to_numpy())
 
         words, of_piece, sizes = {}, [], []
-        for piece in plain.dictionary.to_pylist():
-            found = self.split.findall(piece)
+        one_word = pc.match_substring_regex(plain.dictionary, r"^ ?[A-Za-z]+$")
+        for piece, one in zip(plain.dictionary.to_pylist(), one_word.to_pylist()):
+            found = [piece] if one else self.split.findall(piece)
             sizes.append(len(found))
             of_piece += [words.setdefault(w, len(words)) for w in found]
         odd_rows = np.flatnonzero(odd.to_numpy(zero_copy_only=False))

@@ -1,11 +1,14 @@
 """Encoding against the tiktoken library, and decoding back to the same bytes."""
 
 import os
+import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from martflow.llm import byte_bpe
+from martflow.llm import byte_bpe, fingerprints
 
 ODD = [
     None, "", " ", "\n", "a", " a", "a ", "  a  b\t\tc\r\n d\n\n e", "it's we'll I'M 's 't", "x y　z\x1cw\x85v᠎u",
@@ -45,3 +48,33 @@ def test_ids_outside_the_vocabulary_raise(spark, ranks):
     bad = spark.createDataFrame([(1, [5, 60_000])], "doc_id long, tokens array<int>")
     with pytest.raises(Exception, match="outside the vocabulary"):
         byte_bpe.decode(bad, ranks).collect()
+
+
+def test_memory_does_not_grow_with_the_texts(ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KEPT_WORDS", 0)
+    vocabulary = byte_bpe._Vocabulary(ranks)
+    rng = random.Random(4)
+    peaks = []
+    for count in (100, 400):
+        # Words made up for the test; few of them repeat.
+        texts = [" ".join("".join(rng.choices("abcdefgh", k=20)) for _ in range(1000)) for _ in range(count)]
+        rows = pa.record_batch([pa.array(texts)], ["text"])
+        del texts
+        tracemalloc.start()
+        for batch in fingerprints.small_batches(iter([rows]), "text", byte_bpe.BATCH_BYTES):
+            vocabulary.encode(batch.column(0))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        vocabulary.forget()
+    assert peaks[1] < 2 * peaks[0]
+
+
+def test_words_kept_from_earlier_batches_keep_their_tokens(ranks, monkeypatch):
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    vocabulary = byte_bpe._Vocabulary(ranks)
+    for most in (byte_bpe.KEPT_WORDS, 5, 0):
+        monkeypatch.setattr(byte_bpe, "KEPT_WORDS", most)
+        for text in ("zqx one two", "three zqx's", "vwk\nvwk zqx", "", "one zqx vwk four five six", "two vwk"):
+            assert vocabulary.encode(pa.array([text, text[::-1]])).to_pylist() == [
+                library.encode_ordinary(text), library.encode_ordinary(text[::-1])
+            ]
